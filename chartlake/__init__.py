@@ -16,3 +16,18 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _serialize_by_value() -> None:
+    """Ship this package's functions inside pickled Python UDFs, so executors need no copy
+    of the package installed."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_serialize_by_value()
