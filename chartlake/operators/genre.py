@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from chartlake.functions.columns import clean_playlist_name
 from chartlake.operators.catalog import earliest_playlist_names, earliest_profiles, first_item_per_track
@@ -328,3 +328,128 @@ def name_clusters(cluster: Column, names=CLUSTER_NAMES) -> Column:
     """Fixed names for cluster ids 1 to 9; '' for any other id."""
     lookup = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])
     return F.coalesce(F.try_element_at(lookup, cluster.cast("int")), F.lit(""))
+
+
+# --- hierarchical clustering ---------------------------------------------------------------------
+
+def row_cosine_distance(sim: DataFrame) -> DataFrame:
+    """``a, b, d``: cosine distance between the rows of a sparse similarity matrix
+    ``sim(genre_a, genre_b, cosine)``, for a != b sharing a non-zero column. Pairs that share
+    none are at distance 1 and are not stored."""
+    x = sim.select(F.col("genre_a").alias("a"), F.col("genre_b").alias("k"), F.col("cosine").alias("xa"))
+    y = sim.select(F.col("genre_a").alias("b"), F.col("genre_b").alias("k"), F.col("cosine").alias("xb"))
+    norms = sim.groupBy(F.col("genre_a").alias("g")).agg(F.sqrt(F.sum(F.col("cosine") ** 2)).alias("nrm"))
+    dots = x.join(y, "k").where(F.col("a") != F.col("b")).groupBy("a", "b").agg(
+        F.sum(F.col("xa") * F.col("xb")).alias("dot"))
+    na = norms.select(F.col("g").alias("a"), F.col("nrm").alias("na"))
+    nb = norms.select(F.col("g").alias("b"), F.col("nrm").alias("nb"))
+    cos = F.col("dot") / (F.col("na") * F.col("nb"))
+    return (dots.join(na, "a").join(nb, "b")
+            .select("a", "b", F.greatest(F.lit(0.0), F.lit(1.0) - cos).alias("d"))
+            .where(F.col("d") < 1.0))
+
+
+def _number(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a 0-based ``_idx`` in ``order``. Only for tables bounded by the tag vocabulary (tags,
+    their merges and clusters), which fit one task."""
+    return df.withColumn("_idx", F.row_number().over(Window.orderBy(*order)) - 1)
+
+
+def complete_linkage(nodes: DataFrame, dist: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
+    """Complete-linkage merge tree.
+
+    ``nodes(node)`` are the leaves; ``dist(a, b, d)`` holds distances below 1 (both orders or
+    one, a != b); a missing pair is at distance 1. Returns ``(leaves, merges)``: leaves as
+    ``node, id`` (ids 0..N-1 in node order) and merges as ``id, left, right, distance, size``
+    with new cluster ids from N upwards, in the layout of a SciPy linkage matrix.
+
+    Each round every cluster finds its nearest neighbour (ties to the lower id) and all mutual
+    nearest pairs merge at once. Complete linkage is reducible, so this gives the same tree as
+    merging one closest pair at a time. The merged cluster keeps an edge to another cluster
+    only when every pair between their parts had one, at the largest of their distances.
+    Clusters left without edges merge last, in id order, at distance 1. The pair table is
+    checkpointed each round, so the plan stays small and survives lost executors."""
+    spark = nodes.sparkSession
+    checkpoint_root(spark)
+    leaves = _number(nodes.select("node").distinct(), ["node"]) \
+        .select("node", F.col("_idx").alias("id")).checkpoint()
+    n = leaves.count()
+    ids_a = leaves.select(F.col("node").alias("a"), F.col("id").alias("ia"))
+    ids_b = leaves.select(F.col("node").alias("b"), F.col("id").alias("ib"))
+    both = dist.select("a", "b", "d").unionByName(dist.select(F.col("b").alias("a"), F.col("a").alias("b"), "d"))
+    pairs = (both.join(ids_a, "a").join(ids_b, "b").where(F.col("ia") != F.col("ib"))
+             .groupBy(F.col("ia").alias("a"), F.col("ib").alias("b")).agg(F.min("d").alias("d"))
+             .checkpoint())
+    sizes = leaves.select("id", F.lit(1).cast("bigint").alias("size")).checkpoint()
+    merges = spark.createDataFrame([], "id bigint, left bigint, right bigint, distance double, size bigint")
+    next_id = n
+    for _ in range(max_rounds):
+        if pairs.isEmpty():
+            break
+        nn = pairs.groupBy("a").agg(F.min_by(F.struct("b", "d"), F.struct("d", "b")).alias("nn")) \
+            .select("a", F.col("nn.b").alias("nb"), F.col("nn.d").alias("nd"))
+        back = nn.select(F.col("a").alias("nb"), F.col("nb").alias("a"))
+        mutual = nn.join(back, ["a", "nb"]).where(F.col("a") < F.col("nb"))
+        numbered = _number(mutual, ["nd", "a"])
+        pairs_new = numbered.select((F.lit(next_id) + F.col("_idx")).alias("id"), F.col("a").alias("left"),
+                                    F.col("nb").alias("right"), F.col("nd").alias("distance")).checkpoint()
+        rep = (pairs_new.select(F.col("left").alias("old"), "id")
+               .unionByName(pairs_new.select(F.col("right").alias("old"), "id")))
+        new_sizes = (rep.join(sizes.withColumnRenamed("id", "old"), "old")
+                     .groupBy("id").agg(F.sum("size").alias("size")))
+        new = pairs_new.join(new_sizes, "id").checkpoint()
+        m = new.count()
+        merges = merges.unionByName(new).checkpoint()
+        sizes = sizes.unionByName(new.select("id", "size")).checkpoint()
+        ra = rep.select(F.col("old").alias("a"), F.col("id").alias("ra"))
+        rb = rep.select(F.col("old").alias("b"), F.col("id").alias("rb"))
+        parts_a = F.when(F.col("_na"), 2).otherwise(1)
+        parts_b = F.when(F.col("_nb"), 2).otherwise(1)
+        pairs = (pairs.join(ra, "a", "left").join(rb, "b", "left")
+                 .select(F.coalesce("ra", "a").alias("a"), F.coalesce("rb", "b").alias("b"), "d",
+                         F.col("ra").isNotNull().alias("_na"), F.col("rb").isNotNull().alias("_nb"))
+                 .where(F.col("a") != F.col("b"))
+                 .groupBy("a", "b", "_na", "_nb").agg(F.max("d").alias("d"), F.count(F.lit(1)).alias("_c"))
+                 .where(F.col("_c") == parts_a * parts_b)
+                 .select("a", "b", "d")
+                 .checkpoint())
+        next_id += m
+    merges = merges.checkpoint()
+    # Clusters still apart are at distance 1 from each other: chain them in id order.
+    used = merges.select(F.col("left").alias("id")).unionByName(merges.select(F.col("right").alias("id")))
+    roots = sizes.join(used, "id", "left_anti")
+    # One row per remaining cluster: at most the number of leaves, which the vocabulary bounds.
+    by_id = Window.orderBy("id")
+    chain = (roots.withColumn("_j", F.row_number().over(by_id) - 1)
+             .withColumn("_size", F.sum("size").over(by_id))
+             .withColumn("_prev", F.lag("id").over(by_id)))
+    tail = chain.where(F.col("_j") > 0).select(
+        (F.lit(next_id) + F.col("_j") - 1).alias("id"),
+        F.when(F.col("_j") == 1, F.col("_prev")).otherwise(F.lit(next_id) + F.col("_j") - 2).alias("left"),
+        F.col("id").alias("right"), F.lit(1.0).alias("distance"), F.col("_size").alias("size"))
+    return leaves, merges.unionByName(tail)
+
+
+def flat_clusters(leaves: DataFrame, merges: DataFrame, k: int) -> DataFrame:
+    """``node, cluster``: cut a complete-linkage tree into ``k`` clusters by undoing its
+    ``k - 1`` highest merges (ties broken by merge id). Labels run from 1 in order of each
+    cluster's first leaf id. Roots are found by pointer jumping, so the number of rounds grows
+    with the log of the tree depth."""
+    n = leaves.count()
+    ranked = _number(merges, ["distance", "id"])
+    kept = ranked.where(F.col("_idx") < F.lit(n - k))
+    parent = (kept.select(F.col("left").alias("child"), F.col("id").alias("parent"))
+              .unionByName(kept.select(F.col("right").alias("child"), F.col("id").alias("parent"))))
+    anc = parent.select("child", F.col("parent").alias("anc")).checkpoint()
+    while True:
+        hop = anc.select(F.col("child").alias("anc"), F.col("anc").alias("_up"))
+        step = anc.join(hop, "anc", "left")
+        moved = not step.where(F.col("_up").isNotNull()).isEmpty()
+        anc = step.select("child", F.coalesce("_up", "anc").alias("anc")).checkpoint()
+        if not moved:
+            break
+    up = (leaves.join(anc, leaves["id"] == anc["child"], "left")
+          .select("node", F.col("id").alias("leaf"), F.coalesce("anc", "id").alias("root"))).checkpoint()
+    firsts = up.groupBy("root").agg(F.min("leaf").alias("_first"))
+    labels = _number(firsts, ["_first"]).select("root", (F.col("_idx") + 1).cast("int").alias("cluster")).checkpoint()
+    return up.join(labels, "root").select("node", "cluster")

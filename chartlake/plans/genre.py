@@ -119,10 +119,33 @@ def kmeans_elbow(spark: SparkSession, root: str, k_min: int = 5, k_max: int = 29
     return spark.createDataFrame(rows, "k int, inertia double")
 
 
-def name_clusters(spark: SparkSession, root: str, k: int = 12, seed: int = 42) -> DataFrame:
-    """Tags clustered by k-means on their similarity rows (ids from 1), with the fixed names
-    of ids 1 to 9."""
-    vectors = similarity_vectors(spark, root)
-    model = KMeans(k=k, seed=seed, featuresCol="features").fit(vectors)
-    out = model.transform(vectors).select("genre", (F.col("prediction") + 1).cast("int").alias("cluster"))
-    return out.withColumn("name", gn.name_clusters(F.col("cluster")))
+def genre_linkage(spark: SparkSession, root: str) -> DataFrame:
+    """Complete-linkage merge tree over tags on the cosine distance between their similarity
+    rows: ``id, left, right, distance, size`` (leaves are 0..N-1 in tag order, see
+    ``genre_leaves``)."""
+    sim = genre_similarity(spark, root).cache()
+    nodes = sim.select(F.col("genre_a").alias("node")).distinct()
+    _, merges = gn.complete_linkage(nodes, gn.row_cosine_distance(sim))
+    return merges
+
+
+def genre_leaves(spark: SparkSession, root: str) -> DataFrame:
+    """``genre, id``: the leaf id of each tag in the merge trees."""
+    nodes = genre_similarity(spark, root).select(F.col("genre_a").alias("genre")).distinct()
+    return index_within_groups(nodes, [], ["genre"]).select("genre", F.col("_idx").alias("id"))
+
+
+def genre_clusters(spark: SparkSession, root: str, k: int = 12) -> DataFrame:
+    """``genre, cluster``: ``k`` flat complete-linkage clusters on one minus the tags' cosine
+    similarity (labels from 1)."""
+    sim = genre_similarity(spark, root).cache()
+    nodes = sim.select(F.col("genre_a").alias("node")).distinct()
+    dist = sim.where(F.col("genre_a") != F.col("genre_b")).select(
+        F.col("genre_a").alias("a"), F.col("genre_b").alias("b"), (1.0 - F.col("cosine")).alias("d"))
+    leaves, merges = gn.complete_linkage(nodes, dist.where(F.col("d") < 1.0))
+    return gn.flat_clusters(leaves, merges, k).select(F.col("node").alias("genre"), "cluster")
+
+
+def name_clusters(spark: SparkSession, root: str, k: int = 12) -> DataFrame:
+    """Tags with their flat cluster id and the fixed name of ids 1 to 9 ('' otherwise)."""
+    return genre_clusters(spark, root, k).withColumn("name", gn.name_clusters(F.col("cluster")))
