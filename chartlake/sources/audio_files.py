@@ -22,14 +22,15 @@ def read_clip_folder(spark: SparkSession, path: str, glob: str = "track_*") -> D
             .option("recursiveFileLookup", "true").load(path))
 
 
-def scan_audio_files(files: DataFrame) -> DataFrame:
-    """``path, track_id, ext, bytes`` for files named ``track_<id>.<ext>``; others dropped."""
+def scan_audio_files(files: DataFrame, *extra: str) -> DataFrame:
+    """``path, track_id, ext, bytes`` (plus ``extra`` columns of the listing) for files named
+    ``track_<id>.<ext>``; other files are dropped. One narrow pass, no shuffle."""
     name = F.regexp_extract("path", r"([^/]*)$", 1)
-    return (files.select("path", name.alias("_name"), "length")
+    return (files.select("path", name.alias("_name"), "length", *extra)
             .where(F.col("_name").rlike(CLIP_NAME))
             .select("path", F.regexp_extract("_name", CLIP_NAME, 1).alias("track_id"),
                     F.lower(F.regexp_extract("_name", CLIP_NAME, 2)).alias("ext"),
-                    F.col("length").alias("bytes")))
+                    F.col("length").alias("bytes"), *extra))
 
 
 def decode_wav(content: bytes | None) -> tuple[int | None, np.ndarray | None, str | None]:
@@ -75,7 +76,7 @@ WAVEFORM_SCHEMA = ("path string, track_id string, sample_rate int, n_samples int
 
 def load_waveforms(files: DataFrame) -> DataFrame:
     """Decoded mono waveform per listed clip, or a reason in ``error``."""
-    listed = scan_audio_files(files).join(files.select("path", "content"), "path")
+    listed = scan_audio_files(files, "content")
 
     def decode(batches):
         for pdf in batches:
