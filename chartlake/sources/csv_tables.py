@@ -1,7 +1,8 @@
 """CSV interchange: write a table with a header and read it back with a declared schema.
 
 Array columns travel as JSON text. Text is quoted and escaped so that commas, quotes and line
-breaks survive, and empty strings are written quoted so that they stay distinct from nulls.
+breaks survive. Nulls are written as ``\\N`` and empty strings as ``""``, so the two stay
+distinct after a round trip.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
+NULL_TEXT = "\\N"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -17,7 +19,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     cols = [F.to_json(c.name).alias(c.name) if isinstance(c.dataType, (ArrayType, MapType, StructType))
             else F.col(c.name) for c in df.schema.fields]
     (df.select(*cols).write.option("header", True).option("escape", '"').option("quote", '"')
-     .option("emptyValue", '""').option("nullValue", None).option("ignoreLeadingWhiteSpace", False)
+     .option("emptyValue", '""').option("nullValue", NULL_TEXT).option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
@@ -29,6 +31,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str =
                              + [StructField(CORRUPT, StringType(), True)])
     raw = (spark.read.schema(text_schema).option("header", True).option("multiLine", True)
            .option("escape", '"').option("quote", '"').option("encoding", encoding)
+           .option("nullValue", NULL_TEXT).option("emptyValue", "")
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path)).cache()
