@@ -5,6 +5,7 @@ import os
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 
 from chartlake.plans import ingest
@@ -15,7 +16,7 @@ def _norm(v):
         v = list(v)
     if isinstance(v, list):
         return tuple(str(x) for x in v)
-    if v is None or (isinstance(v, float) and v != v):
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and v != v):
         return None
     if isinstance(v, float) and v == int(v):
         return str(int(v))
