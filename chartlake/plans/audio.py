@@ -27,7 +27,7 @@ def load_waveforms(spark: SparkSession, root: str) -> DataFrame:
 
 def label_waveforms(spark: SparkSession, root: str) -> DataFrame:
     """Readable clips paired with their track's popularity; clips of unknown tracks dropped."""
-    waves = af.load_waveforms(_files(spark, root)).where(F.col("error").isNull())
+    waves = af.load_waveforms(_files(spark, root), with_samples=False).where(F.col("error").isNull())
     pop = first_item_per_track(Tables(spark, root).playlist_tracks, popularity=F.col("track.popularity"))
     return waves.join(pop, "track_id").select("path", "track_id", "sample_rate", "n_samples", "popularity")
 

@@ -74,8 +74,10 @@ WAVEFORM_SCHEMA = ("path string, track_id string, sample_rate int, n_samples int
                    "samples array<float>, error string")
 
 
-def load_waveforms(files: DataFrame) -> DataFrame:
-    """Decoded mono waveform per listed clip, or a reason in ``error``."""
+def load_waveforms(files: DataFrame, with_samples: bool = True) -> DataFrame:
+    """Decoded mono waveform per listed clip, or a reason in ``error``. Without
+    ``with_samples`` only the rate and length are returned (``samples`` is null), which keeps
+    large arrays out of the JVM when only clip metadata is needed."""
     listed = scan_audio_files(files, "content")
 
     def decode(batches):
@@ -83,7 +85,8 @@ def load_waveforms(files: DataFrame) -> DataFrame:
             out = []
             for path, tid, content in zip(pdf["path"], pdf["track_id"], pdf["content"]):
                 rate, y, err = decode_wav(content)
-                out.append((path, tid, rate, None if y is None else len(y), y, err))
+                samples = y if with_samples else None
+                out.append((path, tid, rate, None if y is None else len(y), samples, err))
             yield pd.DataFrame(out, columns=["path", "track_id", "sample_rate", "n_samples",
                                              "samples", "error"])
 
