@@ -179,3 +179,103 @@ def popularity_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
     return (years.groupBy("year").agg(F.count("popularity").alias("n"), q.alias("_q"))
             .select("year", "n", F.col("_q")[0].cast("int").alias("q25"),
                     F.col("_q")[1].cast("int").alias("q50"), F.col("_q")[2].cast("int").alias("q75")))
+
+
+# Reference SQL over the stored tables (registered as views under their table names), used by
+# the tests to check the queries above. FIRST_ITEMS is the first item of each track id.
+FIRST_ITEMS = """
+first_items as (
+  select * from (select *, row_number() over (partition by track.id order by fetched_at, playlist_id, position) as rn
+                 from playlist_tracks where track.id is not null) where rn = 1),
+profiles as (
+  select * from (select *, row_number() over (partition by id order by fetched_at) as rn
+                 from artist_profiles) where rn = 1)"""
+
+FIRST_ITEM_SQL = f"""
+with {FIRST_ITEMS}
+select track.id as track_id, playlist_id, position, fetched_at, track.popularity as popularity from first_items
+"""
+
+MARKET_COUNT_SQL = f"""
+with {FIRST_ITEMS}
+select track.id as track_id, cast(coalesce(len(track.available_markets), 0) as int) as n_markets from first_items
+"""
+
+ARTIST_ROLLUP_SQL = f"""
+with {FIRST_ITEMS},
+listed as (select track.id as track_id, unnest(track.artists) as a from first_items),
+matched as (select track_id, p.popularity as pop, p.followers.total as fol
+            from listed join profiles p on p.id = listed.a.id)
+select f.track.id as track_id,
+       coalesce(cast(trunc(avg(pop)) as bigint), -99) as artist_popularity,
+       coalesce(cast(trunc(avg(fol)) as bigint), -99) as artist_followers
+from first_items f left join matched m on m.track_id = f.track.id
+group by f.track.id
+"""
+
+CLASS_SUMMARY_SQL = f"""
+with rollup as ({ARTIST_ROLLUP_SQL}),
+{FIRST_ITEMS},
+classes as (
+  select track.id as track_id,
+         case when track.popularity is null then -1 when track.popularity < 25 then 0
+              when track.popularity < 65 then 1 else 2 end as class
+  from first_items)
+select cast(class as int) as class, count(*) as n_tracks,
+       count(*) filter (where artist_popularity = -99) as n_no_artist,
+       coalesce(sum(artist_popularity) filter (where artist_popularity <> -99), 0) as sum_artist_popularity
+from classes join rollup using (track_id)
+group by class
+"""
+
+PRIMARY_ARTIST_SQL = f"""
+with {FIRST_ITEMS}
+select f.track.id as track_id, f.track.artists[1].id as artist_id, p.name as artist_name
+from first_items f left join profiles p on p.id = f.track.artists[1].id
+"""
+
+TRACK_DETAILS_SQL = f"""
+with {FIRST_ITEMS},
+listed as (select track.id as track_id, unnest(track.artists) as a,
+                  generate_subscripts(track.artists, 1) as pos from first_items),
+names as (select track_id, list(p.name order by pos) as names
+          from listed join profiles p on p.id = listed.a.id group by track_id)
+select f.track.id as track_id, coalesce(f.track.name, 'Unknown') as name,
+       coalesce(n.names, ['Unknown']) as artist_names, coalesce(f.track.preview_url, '') as preview_url
+from first_items f left join names n on n.track_id = f.track.id
+"""
+
+FLATTEN_ALBUMS_SQL = """
+select track.id as track_id, track.album.id as album_id, track.album.name as name,
+       track.album.release_date as release_date, track.album.release_date_precision as release_date_precision,
+       track.album.artists[1].id as artist_id
+from (select *, row_number() over (partition by track.id order by fetched_at, playlist_id, position) as rn
+      from playlist_tracks where track.id is not null and track.album.id is not null)
+where rn = 1
+"""
+
+FLATTEN_ARTISTS_SQL = f"""
+with {FIRST_ITEMS},
+listed as (select track.id as track_id, unnest(track.artists) as a,
+                  generate_subscripts(track.artists, 1) - 1 as pos from first_items)
+select track_id, cast(pos as int) as pos, a.id as artist_id, p.name, p.genres,
+       p.popularity as artist_popularity, p.followers.total as followers
+from listed join profiles p on p.id = listed.a.id
+"""
+
+PLAYABLE_ITEMS_SQL = """
+select playlist_id, position, fetched_at, track.id as track_id
+from playlist_tracks
+where track is not null and track.id is not null and track.preview_url is not null
+  and track.id in (select id from track_features)
+"""
+
+PLAYLIST_CATALOG_SQL = """
+with listings as (
+  select row_number() over () as listing, * from category_playlists
+  where category_id <> 'audiobooks' and playlists is not null),
+candidates as (
+  select listing, upper(country) as country, country_rank, unnest(playlists.items).id as playlist_id from listings)
+select playlist_id, arg_min(country, country_rank) as country, count(distinct listing) as n_listings
+from candidates where playlist_id is not null group by playlist_id
+"""

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from chartlake.plans import ingest
+from chartlake.plans import catalog, ingest
 
 
 def _norm(v):
@@ -30,13 +30,18 @@ def _rows(pdf, cols):
                   key=lambda r: tuple("" if x is None else str(x) for x in r))
 
 
-@pytest.fixture(scope="module")
-def sf_dir(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(request, data_root):
+    """The sf0.01 tables, and the small copy with nulls, repeated rows and repeated keys."""
+    path = f"{data_root}/{request.param}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no tables at {path}")
+    return path
 
 
 @pytest.fixture(scope="module")
 def duck(sf_dir):
+    """DuckDB with every stored table of ``sf_dir`` as a view."""
     con = duckdb.connect()
     for f in glob.glob(f"{sf_dir}/*.parquet"):
         con.execute(f"create view {os.path.basename(f)[:-8]} as select * from read_parquet('{f}')")
@@ -44,6 +49,16 @@ def duck(sf_dir):
 
 
 @pytest.mark.parametrize("job, sql", [
+    (catalog.dedup_first, catalog.FIRST_ITEM_SQL),
+    (catalog.market_count, catalog.MARKET_COUNT_SQL),
+    (catalog.artist_rollup, catalog.ARTIST_ROLLUP_SQL),
+    (catalog.popularity_by_class_summary, catalog.CLASS_SUMMARY_SQL),
+    (catalog.primary_artist, catalog.PRIMARY_ARTIST_SQL),
+    (catalog.track_details, catalog.TRACK_DETAILS_SQL),
+    (catalog.flatten_albums, catalog.FLATTEN_ALBUMS_SQL),
+    (catalog.flatten_artists, catalog.FLATTEN_ARTISTS_SQL),
+    (catalog.playable_tracks, catalog.PLAYABLE_ITEMS_SQL),
+    (catalog.playlist_catalog, catalog.PLAYLIST_CATALOG_SQL),
     (ingest.upsert_by_key, ingest.LATEST_PROFILE_SQL),
     (ingest.stream_playlist_items, ingest.EARLIEST_ITEM_SQL),
     (ingest.catalog_csv_roundtrip, ingest.FIRST_ITEM_CATALOG_SQL),
