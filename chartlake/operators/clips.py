@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from chartlake.operators import audio as au
+from chartlake.session import spread_for_cpu
 from chartlake.sources.audio_files import decode_wav, scan_audio_files
 
 FAMILY_WIDTH = {"mfcc": au.N_MFCC, "chroma": au.N_CHROMA, "mel": au.N_MELS, "tonnetz": 6,
@@ -42,7 +43,8 @@ def describe_clips(files: DataFrame, families: tuple[str, ...] = ALL_FAMILIES, s
                             + [feats[fam] for fam in families])
             yield pd.DataFrame(rows, columns=cols)
 
-    return scan_audio_files(files, "content").select("path", "track_id", "content").mapInPandas(run, schema)
+    listed = spread_for_cpu(scan_audio_files(files, "content").select("path", "track_id", "content"))
+    return listed.mapInPandas(run, schema)
 
 
 def frame_bands(files: DataFrame, family: str) -> DataFrame:
