@@ -149,3 +149,108 @@ def genre_clusters(spark: SparkSession, root: str, k: int = 12) -> DataFrame:
 def name_clusters(spark: SparkSession, root: str, k: int = 12) -> DataFrame:
     """Tags with their flat cluster id and the fixed name of ids 1 to 9 ('' otherwise)."""
     return genre_clusters(spark, root, k).withColumn("name", gn.name_clusters(F.col("cluster")))
+
+
+# Reference SQL over the stored tables (registered as views under their table names), used by
+# the tests to check the queries above.
+SONG_TAGS = """
+first_items as (
+  select * from (select *, row_number() over (partition by track.id order by fetched_at, playlist_id, position) as rn
+                 from playlist_tracks where track.id is not null) where rn = 1),
+profiles as (
+  select * from (select *, row_number() over (partition by id order by fetched_at) as rn
+                 from artist_profiles) where rn = 1),
+listed as (select track.id as track_id, unnest(track.artists) as a from first_items),
+raw_tags as (select track_id, unnest(p.genres) as genre from listed join profiles p on p.id = listed.a.id),
+tags as (select * from raw_tags where genre is not null and genre <> ''),
+bow as (select track_id, genre, count(*) as n from tags group by track_id, genre),
+cooc as (select a.genre as genre_a, b.genre as genre_b, sum(a.n * b.n) as c
+         from bow a join bow b using (track_id) group by a.genre, b.genre)"""
+
+GENRE_VOCABULARY_SQL = f"""
+with {SONG_TAGS}
+select genre, count(*) as n from tags group by genre having count(*) > 0
+"""
+
+GENRE_BAG_OF_WORDS_SQL = f"""
+with {SONG_TAGS}
+select track_id, genre, n from bow
+"""
+
+GENRE_COOCCURRENCE_SQL = f"""
+with {SONG_TAGS}
+select genre_a, genre_b, cast(c as bigint) as c from cooc
+"""
+
+GENRE_SIMILARITY_SQL = f"""
+with {SONG_TAGS},
+diag as (select genre_a as g, c as d from cooc where genre_a = genre_b)
+select genre_a, genre_b, c / sqrt(cast(da.d as double) * db.d) as cosine
+from cooc join diag da on da.g = genre_a join diag db on db.g = genre_b
+"""
+
+_RANGE_ROWS = ", ".join(f"({r}, '{p}', {lo}, {hi})" for r, (p, lo, hi) in enumerate(gn.TAXONOMY_RANGES, start=1))
+_ADDED_ROWS = ", ".join(f"('{p}', '{g}')" for p, g in gn.TAXONOMY_ADDITIONS)
+_REMOVED_ROWS = ", ".join(f"('{p}', '{g}')" for p, g in gn.TAXONOMY_REMOVALS)
+
+GENRE_TAXONOMY_SQL = f"""
+with ranges(parent_rank, parent, lo, hi) as (values {_RANGE_ROWS}),
+added(parent, subgenre) as (values {_ADDED_ROWS}),
+removed(parent, subgenre) as (values {_REMOVED_ROWS}),
+parts as (select pos, unnest(string_split(text, chr(10))) as part from genre_taxonomy_items),
+found as (
+  select parent_rank, parent, replace(lower(part), '-', ' ') as subgenre
+  from parts join ranges on pos >= lo and pos < hi),
+everything as (
+  select * from found where subgenre <> ''
+  union select r.parent_rank, a.parent, a.subgenre from added a join ranges r using (parent))
+select distinct cast(parent_rank as int) as parent_rank, parent, subgenre from everything
+where (parent, subgenre) not in (select (parent, subgenre) from removed)
+"""
+
+SONG_PLAYLIST_GENRE = """
+first_items as (
+  select * from (select *, row_number() over (partition by track.id order by fetched_at, playlist_id, position) as rn
+                 from playlist_tracks where track.id is not null) where rn = 1),
+profiles as (
+  select * from (select *, row_number() over (partition by id order by fetched_at) as rn
+                 from artist_profiles) where rn = 1),
+headers as (
+  select * from (select *, row_number() over (partition by id order by fetched_at) as rn
+                 from playlists) where rn = 1),
+songs as (
+  select f.track.id as track_id, f.playlist_id, coalesce(p.genres[1], 'Unknown') as genre
+  from first_items f left join profiles p on p.id = f.track.artists[1].id),
+song_pl as (
+  select s.track_id, s.genre,
+         replace(translate(regexp_replace(h.name, '[^\\x09-\\x0D\\x20-\\x7E]', '', 'g'), '"''|/', ''), '  ', ' ')
+           as playlist
+  from songs s left join headers h on h.id = s.playlist_id)"""
+
+FILL_GENRE_BY_PLAYLIST_SQL = f"""
+with {SONG_PLAYLIST_GENRE},
+counts as (select playlist, genre, count(*) as c from song_pl group by playlist, genre),
+shares as (select playlist, sum(case when genre = 'Unknown' then c else 0 end) * 1.0 / sum(c) as share
+           from counts group by playlist),
+modes as (select playlist, genre as mode from (
+            select *, row_number() over (partition by playlist order by c desc, genre) as rk
+            from counts where genre <> 'Unknown') where rk = 1)
+select s.track_id, s.playlist,
+       case when s.genre = 'Unknown' and sh.share <= 0.5 and m.mode is not null then m.mode else s.genre end as genre
+from song_pl s join shares sh on sh.playlist is not distinct from s.playlist
+left join modes m on m.playlist is not distinct from s.playlist
+"""
+
+_RULE_ROWS = ", ".join(f"({n}, '{sub}', '{g}', '{mode}')"
+                       for n, subs, g, mode in gn.PLAYLIST_RULES for sub in subs)
+
+PLAYLIST_RULES_SQL = f"""
+with {SONG_PLAYLIST_GENRE},
+rules(rule, sub, genre, mode) as (values {_RULE_ROWS}),
+matched as (select s.track_id, r.rule, r.genre, r.mode from song_pl s join rules r on contains(s.playlist, r.sub)),
+forced as (select track_id, arg_max(genre, rule) as g from matched where mode = 'force' group by track_id),
+filled as (select track_id, arg_min(genre, rule) as g from matched where mode = 'fill' group by track_id)
+select s.track_id,
+       coalesce(fo.g, case when s.genre <> 'Unknown' then s.genre end, fi.g, 'Unknown') as genre
+from song_pl s left join forced fo using (track_id) left join filled fi using (track_id)
+"""

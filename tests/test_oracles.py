@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from chartlake.plans import catalog, ingest
+from chartlake.plans import catalog, genre, ingest
 
 
 def _norm(v):
@@ -20,6 +20,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and v == int(v):
         return str(int(v))
+    if isinstance(v, float):
+        return f"{v:.9f}"
     if hasattr(v, "isoformat"):
         return v.isoformat(sep=" ")
     return str(v)
@@ -59,6 +61,13 @@ def duck(sf_dir):
     (catalog.flatten_artists, catalog.FLATTEN_ARTISTS_SQL),
     (catalog.playable_tracks, catalog.PLAYABLE_ITEMS_SQL),
     (catalog.playlist_catalog, catalog.PLAYLIST_CATALOG_SQL),
+    (genre.genre_vocabulary, genre.GENRE_VOCABULARY_SQL),
+    (genre.genre_bag_of_words, genre.GENRE_BAG_OF_WORDS_SQL),
+    (genre.genre_cooccurrence, genre.GENRE_COOCCURRENCE_SQL),
+    (genre.genre_similarity, genre.GENRE_SIMILARITY_SQL),
+    (genre.genre_taxonomy, genre.GENRE_TAXONOMY_SQL),
+    (genre.fill_genre_by_playlist, genre.FILL_GENRE_BY_PLAYLIST_SQL),
+    (genre.playlist_rules, genre.PLAYLIST_RULES_SQL),
     (ingest.upsert_by_key, ingest.LATEST_PROFILE_SQL),
     (ingest.stream_playlist_items, ingest.EARLIEST_ITEM_SQL),
     (ingest.catalog_csv_roundtrip, ingest.FIRST_ITEM_CATALOG_SQL),
