@@ -95,3 +95,13 @@ def audio_features(spark: SparkSession, root: str) -> DataFrame:
     """Whole audio job: the 207 descriptors of every readable clip (six scalars, then 48 MFCC,
     12 chroma, 128 mel, 6 tonnetz and 7 contrast values as arrays)."""
     return clips.describe_clips(_files(spark, root))
+
+
+# Reference SQL over the stored tables, used by the tests to check the listing above.
+CLIP_LISTING_SQL = """
+select path, regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^track_([0-9A-Za-z]+)\\.([^./]+)$', 1) as track_id,
+       lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^track_([0-9A-Za-z]+)\\.([^./]+)$', 2)) as ext,
+       length as bytes
+from clip_files
+where regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^track_[0-9A-Za-z]+\\.[^./]+$')
+"""

@@ -279,3 +279,46 @@ candidates as (
 select playlist_id, arg_min(country, country_rank) as country, count(distinct listing) as n_listings
 from candidates where playlist_id is not null group by playlist_id
 """
+
+POPULARITY_CLASS_SQL = f"""
+with {FIRST_ITEMS}
+select track.id as track_id, track.popularity as popularity,
+       cast(case when track.popularity is null then -1 when track.popularity < 25 then 0
+                 when track.popularity < 65 then 1 else 2 end as int) as class
+from first_items
+"""
+
+MARKET_COVERAGE_SQL = f"""
+with {FIRST_ITEMS},
+listed as (select distinct track.id as track_id, track.popularity as popularity,
+                  unnest(track.available_markets) as market from first_items)
+select market, count(*) as n_tracks, avg(popularity) as mean_popularity
+from listed where market is not null group by market
+"""
+
+ARTIST_TOP_TRACKS_SQL = f"""
+with {FIRST_ITEMS},
+listed as (select distinct unnest(track.artists).id as artist_id, track.id as track_id,
+                  track.popularity as popularity from first_items),
+ranked as (select *, row_number() over (partition by artist_id
+                                        order by popularity desc nulls last, track_id) as rank
+           from listed where artist_id is not null)
+select artist_id, cast(rank as int) as rank, track_id, popularity from ranked where rank <= 3
+"""
+
+CLEAN_TITLE_SQL = f"""
+with {FIRST_ITEMS},
+step as (
+  select track.id as track_id,
+         regexp_replace(regexp_replace(regexp_replace(track.name, '\\([^)]*\\)', '', 'g'),
+                                       '\\[[^\\]]*\\]', '', 'g'), 'remix|Remix', '', 'g') as t
+  from first_items)
+select track_id, case when t is null then null else split_part(t, ' - ', 1) end as clean from step
+"""
+
+CLEAN_PLAYLIST_NAME_SQL = """
+select id, replace(translate(regexp_replace(name, '[^\\x09-\\x0D\\x20-\\x7E]', '', 'g'), '"''|/', ''), '  ', ' ')
+       as clean_name
+from (select *, row_number() over (partition by id order by fetched_at) as rn from playlists)
+where rn = 1
+"""

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from chartlake.plans import catalog, genre, ingest
+from chartlake.plans import audio, catalog, genre, ingest
 
 
 def _norm(v):
@@ -61,6 +61,12 @@ def duck(sf_dir):
     (catalog.flatten_artists, catalog.FLATTEN_ARTISTS_SQL),
     (catalog.playable_tracks, catalog.PLAYABLE_ITEMS_SQL),
     (catalog.playlist_catalog, catalog.PLAYLIST_CATALOG_SQL),
+    (catalog.popularity_class, catalog.POPULARITY_CLASS_SQL),
+    (catalog.market_coverage, catalog.MARKET_COVERAGE_SQL),
+    (catalog.artist_top_tracks, catalog.ARTIST_TOP_TRACKS_SQL),
+    (catalog.clean_title, catalog.CLEAN_TITLE_SQL),
+    (catalog.clean_playlist_name, catalog.CLEAN_PLAYLIST_NAME_SQL),
+    (audio.scan_audio_files, audio.CLIP_LISTING_SQL),
     (genre.genre_vocabulary, genre.GENRE_VOCABULARY_SQL),
     (genre.genre_bag_of_words, genre.GENRE_BAG_OF_WORDS_SQL),
     (genre.genre_cooccurrence, genre.GENRE_COOCCURRENCE_SQL),
