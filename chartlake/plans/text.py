@@ -152,3 +152,80 @@ def attach_lyrics(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.parquet(f"{work}/outcomes")
     stored.groupBy("outcome").count().write.parquet(f"{work}/outcome_counts")
     return stored.select("track_id", "lyrics")
+
+
+# Reference SQL over the stored tables (registered as views under their table names), used by
+# the tests to check the lyrics queries above.
+PAGE_LYRICS = r"""
+pages as (
+  select url, regexp_matches(html, '(?s)<div\s+class\s*=\s*"lyrics"\s*>(.*?)</div\s*>') as has_div,
+         regexp_extract(html, '(?s)<div\s+class\s*=\s*"lyrics"\s*>(.*?)</div\s*>', 1) as inner_html
+  from lyric_pages),
+decoded as (
+  select url, has_div,
+         replace(replace(replace(replace(replace(regexp_replace(inner_html, '<[^>]*>', '', 'g'),
+           '&#x27;', ''''), '&quot;', '"'), '&lt;', '<'), '&gt;', '>'), '&amp;', '&') as t
+  from pages),
+lyrics as (
+  select url, has_div,
+         case when has_div then replace(regexp_replace(t, '\[[^\]\n]*\]', '', 'g'), chr(10) || chr(10), chr(10)) end
+           as lyrics
+  from decoded)"""
+
+EXTRACT_LYRICS_SQL = f"""
+with {PAGE_LYRICS}
+select url, lyrics, has_div from lyrics
+"""
+
+CLEAN_LYRICS_SQL = r"""
+select url, replace(regexp_replace(regexp_replace(html, '<[^>]*>', '', 'g'), '\[[^\]\n]*\]', '', 'g'),
+                    chr(10) || chr(10), chr(10)) as cleaned
+from lyric_pages
+"""
+
+USABLE_LYRICS_SQL = f"""
+with {PAGE_LYRICS}
+select url, coalesce(lyrics is not null and lyrics <> ''
+                     and not contains(lyrics, 'we are not licensed to display the full lyrics for this song at the moment'),
+                     false) as usable
+from lyrics
+"""
+
+SPLIT_LINES_SQL = f"""
+with {PAGE_LYRICS}
+select url, coalesce(list_filter(string_split(lyrics, chr(10)), lambda x: x <> ''), []) as lines,
+       cast(coalesce(len(list_filter(string_split(lyrics, chr(10)), lambda x: x <> '')), 0) as int) as n_sentences
+from lyrics
+"""
+
+SEARCH_KEY = r"""
+first_items as (
+  select * from (select *, row_number() over (partition by track.id order by fetched_at, playlist_id, position) as rn
+                 from playlist_tracks where track.id is not null) where rn = 1),
+titled as (
+  select track.id as track_id,
+         replace(replace(lower(track.name), '''', ''), '&', ' and ') as t,
+         replace(track.artists[1].name, '&', ' and ') as artist
+  from first_items where len(track.artists) > 0),
+keyed as (
+  select track_id, artist,
+         case when strpos(t, '(feat') > 0 then left(t, strpos(t, '(feat') - 2) else t end as title,
+         array_to_string(list_transform(regexp_extract_all(artist, '(\p{L}+|\P{L}+)', 1),
+           lambda r: case when regexp_matches(r, '^\p{L}') then upper(left(r, 1)) || lower(substr(r, 2)) else r end), '')
+           as cased
+  from titled)"""
+
+SEARCH_KEY_SQL = f"""
+with {SEARCH_KEY}
+select track_id, title || ' ' || cased as key from keyed
+"""
+
+MATCH_LYRICS_SQL = f"""
+with {SEARCH_KEY},
+chosen as (
+  select k.track_id, arg_min(h.result.url, (h.hit_rank, h.result.url)) as url
+  from keyed k join lyric_search_hits h on h.q = k.title || ' ' || k.cased
+  where contains(lower(h.result.primary_artist.name), lower(k.artist))
+  group by k.track_id)
+select k.track_id, c.url from keyed k left join chosen c using (track_id)
+"""

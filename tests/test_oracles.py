@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from chartlake.plans import audio, catalog, genre, ingest
+from chartlake.plans import audio, catalog, genre, ingest, text
 
 
 def _norm(v):
@@ -67,6 +67,12 @@ def duck(sf_dir):
     (catalog.clean_title, catalog.CLEAN_TITLE_SQL),
     (catalog.clean_playlist_name, catalog.CLEAN_PLAYLIST_NAME_SQL),
     (audio.scan_audio_files, audio.CLIP_LISTING_SQL),
+    (text.extract_lyrics, text.EXTRACT_LYRICS_SQL),
+    (text.clean_lyrics, text.CLEAN_LYRICS_SQL),
+    (text.usable_lyrics, text.USABLE_LYRICS_SQL),
+    (text.split_lines, text.SPLIT_LINES_SQL),
+    (text.lyrics_search_key, text.SEARCH_KEY_SQL),
+    (text.match_lyrics, text.MATCH_LYRICS_SQL),
     (genre.genre_vocabulary, genre.GENRE_VOCABULARY_SQL),
     (genre.genre_bag_of_words, genre.GENRE_BAG_OF_WORDS_SQL),
     (genre.genre_cooccurrence, genre.GENRE_COOCCURRENCE_SQL),
