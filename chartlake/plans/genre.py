@@ -108,14 +108,24 @@ def similarity_vectors(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("genre", to_vector("_e").alias("features"))
 
 
-def kmeans_elbow(spark: SparkSession, root: str, k_min: int = 5, k_max: int = 29, seed: int = 42) -> DataFrame:
-    """K-means inertia of the tags' similarity rows for each k (capped below the tag count)."""
+def kmeans_elbow(spark: SparkSession, root: str, k_min: int = 5, k_max: int = 29, seed: int = 42,
+                 parallelism: int = 4) -> DataFrame:
+    """K-means inertia of the tags' similarity rows for each k (capped below the tag count).
+
+    The fits are independent distributed jobs; up to ``parallelism`` of them are submitted at
+    once from driver threads, as Spark ML's own model selection does."""
+    from concurrent.futures import ThreadPoolExecutor
+
     vectors = similarity_vectors(spark, root).cache()
     n = vectors.count()
-    rows = []
-    for k in range(k_min, min(k_max, n - 1) + 1):
+    ks = list(range(k_min, min(k_max, n - 1) + 1))
+
+    def fit(k: int) -> tuple[int, float]:
         model = KMeans(k=k, seed=seed, featuresCol="features").fit(vectors)
-        rows.append((k, float(model.summary.trainingCost)))
+        return k, float(model.summary.trainingCost)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = sorted(pool.map(fit, ks))
     return spark.createDataFrame(rows, "k int, inertia double")
 
 
