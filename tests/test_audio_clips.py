@@ -2,6 +2,7 @@
 with WAV files decoded independently by Python's wave module."""
 
 import io
+import re
 import wave
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chartlake.plans import audio
+from chartlake.sources.audio_files import CLIP_NAME
 
 
 def decode(content):
@@ -65,3 +67,24 @@ def test_scalar_descriptors_of_stored_clips(spark, data_root):
         for name, value in want.items():
             assert got[path][name] == pytest.approx(value, rel=1e-6, abs=1e-9), (path, name)
         assert len(got[path]["mel"]) == 128 and len(got[path]["mfcc"]) == 48
+
+
+def test_waveforms_and_labels(spark, data_root):
+    sf_dir = f"{data_root}/sf0.1"
+    files = {r["path"]: r["content"] for r in pq.read_table(f"{sf_dir}/clip_files.parquet").to_pylist()}
+    waves = {r["path"]: r for r in audio.load_waveforms(spark, sf_dir).collect()}
+    listed = {p for p in files if re.match(CLIP_NAME, p.rsplit("/", 1)[-1])}
+    assert set(waves) == listed
+    for path, r in waves.items():
+        ref = decode(files[path])
+        if ref is None:
+            assert r["error"] is not None and r["samples"] is None and r["sample_rate"] is None
+        else:
+            sr, y = ref
+            assert r["error"] is None and r["sample_rate"] == sr and r["n_samples"] == len(y)
+            assert np.allclose(np.asarray(r["samples"]), y, atol=1e-7)
+    labels = {r["path"]: r for r in audio.label_waveforms(spark, sf_dir).collect()}
+    readable = {p for p, r in waves.items() if r["error"] is None}
+    assert set(labels) <= readable
+    for r in labels.values():
+        assert r["popularity"] is None or 0 <= r["popularity"] <= 100

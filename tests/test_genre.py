@@ -64,3 +64,31 @@ def test_playlist_rules_order(spark):
                                 ("Unknown", "Hip Hop Hits"), ("Unknown", None)], "genre string, playlist string")
     out = [r[0] for r in df.select(gn.apply_playlist_rules(F.col("genre"), F.col("playlist"))).collect()]
     assert out == ["R&B & Soul", "Pop", "Hip hop & Rap", "Unknown"]
+
+
+def test_genre_pagerank_matches_power_iteration(spark, data_root):
+    from chartlake.plans import genre as plans
+
+    sf_dir = f"{data_root}/sf0.01"
+    vocab = sorted(r["genre"] for r in plans.genre_vocabulary(spark, sf_dir).collect())
+    idx = {g: i for i, g in enumerate(vocab)}
+    n = len(vocab)
+    w = np.zeros((n, n))
+    for r in plans.genre_similarity(spark, sf_dir).collect():
+        w[idx[r["genre_a"]], idx[r["genre_b"]]] = r["cosine"]
+    strength = w.sum(axis=1)
+    rank = np.full(n, 1.0 / n)
+    for _ in range(100):
+        spread = np.where(strength[:, None] > 0, w / np.where(strength > 0, strength, 1)[:, None], 0.0)
+        dangling = rank[strength == 0].sum()
+        new = (1 - 0.85) / n + 0.85 * (rank @ spread + dangling / n)
+        done = np.abs(new - rank).sum() < n * 1e-6
+        rank = new
+        if done:
+            break
+    got = {r["genre"]: (r["score"], r["rank"]) for r in plans.genre_pagerank(spark, sf_dir).collect()}
+    assert sum(s for s, _ in got.values()) == pytest.approx(1.0)
+    for g, i in idx.items():
+        assert got[g][0] == pytest.approx(rank[i], rel=1e-6)
+    order = sorted(vocab, key=lambda g: (got[g][0], g), reverse=True)
+    assert [got[g][1] for g in order] == list(range(1, n + 1))
