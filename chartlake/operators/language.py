@@ -1,9 +1,10 @@
 """Language detection learned from labelled text: a character n-gram naive Bayes model.
 
 Fitting is a word-count style job (explode n-grams, ``groupBy(lang, gram).count()``). The model
-has one row per (language, n-gram); its size is bounded by the alphabet, not by the corpus, and
-is checked before it is broadcast. Scoring explodes each text's n-grams, joins them to the
-broadcast model map-side and sums log-probabilities per (text, language) with partial
+has one row per (language, n-gram); its size is bounded by the alphabet, not by the corpus. It is
+counted after fitting: up to ``MAX_BROADCAST_ROWS`` rows it is broadcast and scoring joins it
+map-side; beyond that scoring falls back to a shuffle join on the n-gram, where adaptive
+execution splits hot n-grams. Log-probabilities are summed per (text, language) with partial
 aggregation, so only one row per text and language is shuffled.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from chartlake.functions.columns import col
 
-MAX_MODEL_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def char_ngrams(text: Column | str, n: int = 3) -> Column:
@@ -34,13 +35,15 @@ class LanguageModel:
     grams: DataFrame
     langs: DataFrame
     n: int = 3
+    broadcast_grams: bool = True
 
     def score(self, texts: DataFrame, key: str, text_col: str) -> DataFrame:
         """``key, lang, log_prob`` of the most likely language per text; texts without
         n-grams get no row."""
         exploded = texts.select(key, F.explode(char_ngrams(text_col, self.n)).alias("gram"))
         total = exploded.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        matched = (exploded.join(F.broadcast(self.grams), "gram", "inner")
+        grams = F.broadcast(self.grams) if self.broadcast_grams else self.grams
+        matched = (exploded.join(grams, "gram", "inner")
                    .groupBy(key, "lang").agg(F.sum("delta").alias("_delta")))
         # A language's score: every n-gram at the unseen rate, plus the gain of seen ones.
         # Only languages sharing at least one n-gram with the text are scored.
@@ -54,15 +57,13 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                       n: int = 3, max_rows: int = MAX_MODEL_ROWS) -> LanguageModel:
+                       n: int = 3, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> LanguageModel:
     """Fit add-one smoothed n-gram probabilities per language from labelled texts."""
     docs = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     counts = (docs.select(F.col(lang_col).alias("lang"), F.explode(char_ngrams(text_col, n)).alias("gram"))
               .groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c")))
-    n_rows = counts.count()
-    if n_rows > max_rows:
-        raise ValueError(f"language model has {n_rows} rows, more than {max_rows}")
     counts = counts.cache()
+    n_rows = counts.count()
     vocab = counts.select("gram").distinct().count()
     totals = counts.groupBy("lang").agg(F.sum("c").alias("t"))
     n_docs = docs.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("d"))
@@ -73,4 +74,5 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     grams = (counts.join(langs.select("lang", "t", "unseen"), "lang")
              .select("lang", "gram", (F.log(F.col("c") + 1) - F.log(F.col("t") + F.lit(vocab))
                                       - F.col("unseen")).alias("delta")))
-    return LanguageModel(grams=grams.cache(), langs=langs.select("lang", "prior", "unseen").cache(), n=n)
+    return LanguageModel(grams=grams.cache(), langs=langs.select("lang", "prior", "unseen").cache(), n=n,
+                         broadcast_grams=n_rows <= max_broadcast_rows)
