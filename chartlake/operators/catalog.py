@@ -8,6 +8,8 @@ aggregate combines rows map-side, so a hot track costs one row per task before t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from chartlake.functions.columns import col
@@ -41,16 +43,23 @@ def first_in_file_order(df: DataFrame, key: str, *cols: str) -> DataFrame:
               .select(key, *[F.col(f"_first.{c}").alias(c) for c in cols]))
 
 
-def earliest_profiles(artists: DataFrame) -> DataFrame:
+PROFILE_FIELDS = ("name", "genres", "artist_popularity", "followers", "fetched_at")
+
+
+def earliest_profiles(artists: DataFrame, fields: Sequence[str] = PROFILE_FIELDS) -> DataFrame:
     """One profile per artist id: the earliest fetched one.
 
-    Output: ``artist_id, name, genres, artist_popularity, followers, fetched_at``.
+    Output: ``artist_id`` and the requested ``fields`` (default: ``name, genres,
+    artist_popularity, followers, fetched_at``). Asking only for what is used keeps the other
+    profile columns out of the scan.
     """
-    payload = F.struct(F.col("name"), F.col("genres"), F.col("popularity").alias("artist_popularity"),
-                       F.col("followers.total").alias("followers"), F.col("fetched_at"))
+    available = {"name": F.col("name"), "genres": F.col("genres"),
+                 "artist_popularity": F.col("popularity"), "followers": F.col("followers.total"),
+                 "fetched_at": F.col("fetched_at")}
+    payload = F.struct(*[available[f].alias(f) for f in fields])
     return (artists.groupBy(F.col("id").alias("artist_id"))
             .agg(F.min_by(payload, F.col("fetched_at")).alias("_p"))
-            .select("artist_id", "_p.*"))
+            .select("artist_id", *[F.col(f"_p.{f}").alias(f) for f in fields]))
 
 
 def earliest_playlist_names(playlists: DataFrame) -> DataFrame:

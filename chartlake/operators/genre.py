@@ -73,7 +73,7 @@ def song_tags(items: DataFrame, artists: DataFrame) -> DataFrame:
     genre lists of its listed artists' earliest profiles; empty tags dropped."""
     first = first_item_per_track(items, artist_ids=F.col("track.artists.id"))
     listed = first.select("track_id", F.explode("artist_ids").alias("artist_id"))
-    profiles = earliest_profiles(artists).select("artist_id", "genres")
+    profiles = earliest_profiles(artists, ("genres",)).select("artist_id", "genres")
     return (listed.join(profiles, "artist_id", "inner")
             .select("track_id", F.explode("genres").alias("genre"))
             .where(F.col("genre").isNotNull() & (F.col("genre") != "")))
@@ -279,7 +279,7 @@ def song_playlists(items: DataFrame, playlists: DataFrame) -> DataFrame:
 def first_artist_genre(items: DataFrame, artists: DataFrame) -> DataFrame:
     """``track_id, genre``: first tag of the first listed artist's profile, else 'Unknown'."""
     first = first_item_per_track(items, artist_id=F.get(F.col("track.artists"), 0)["id"])
-    profiles = earliest_profiles(artists).select("artist_id", "genres")
+    profiles = earliest_profiles(artists, ("genres",)).select("artist_id", "genres")
     return first.join(profiles, "artist_id", "left").select(
         "track_id", F.coalesce(F.get(F.col("genres"), 0), F.lit(UNKNOWN)).alias("genre"))
 

@@ -49,10 +49,12 @@ def popularity_by_class_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per popularity class: tracks, tracks without a known artist, and the summed artist
     popularity of the others."""
     t = Tables(spark, root)
-    classes = track_classes(t.playlist_tracks)
-    rollup = enrich.artist_rollup(t.playlist_tracks, t.artist_profiles)
+    first = cat.first_item_per_track(t.playlist_tracks, popularity=F.col("track.popularity"),
+                                     artists=F.col("track.artists"))
+    classes = first.withColumn("class", fn.popularity_class("popularity"))
+    rollup = enrich.rollup_first_items(classes, t.artist_profiles, carry=("class",))
     known = F.col("artist_popularity") != enrich.NO_ARTIST
-    return (classes.join(rollup, "track_id", "inner").groupBy("class")
+    return (rollup.groupBy("class")
             .agg(F.count(F.lit(1)).alias("n_tracks"),
                  F.count_if(~known).alias("n_no_artist"),
                  F.coalesce(F.sum(F.when(known, F.col("artist_popularity"))), F.lit(0))
