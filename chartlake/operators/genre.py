@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from chartlake.functions.columns import clean_playlist_name
 from chartlake.operators.catalog import earliest_playlist_names, earliest_profiles, first_item_per_track
 from chartlake.operators.ranking import index_within_groups
-from chartlake.session import checkpoint_root
+from chartlake.session import checkpoint_root, cut_lineage
 
 UNKNOWN = "Unknown"
 
@@ -131,7 +131,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, max_iter
              .where(F.col("s") > 0).cache())
     has_out = strength.where(F.col("s") > 0).select(F.col("src").alias("node"), F.lit(True).alias("_out"))
     base = nodes.join(has_out, "node", "left").select("node", F.col("_out").isNotNull().alias("_out")).cache()
-    ranks = base.withColumn("score", F.lit(1.0 / n)).checkpoint()
+    ranks = cut_lineage(base.withColumn("score", F.lit(1.0 / n)))
     for i in range(max_iter):
         dangling = ranks.where(~F.col("_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("dm"))
         contrib = (ranks.join(trans, ranks["node"] == trans["src"])
@@ -140,7 +140,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, max_iter
                .select("node", "_out",
                        (F.lit((1 - damping) / n)
                         + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("dm") / F.lit(n))).alias("score")))
-        new = new.checkpoint()
+        new = cut_lineage(new)
         err = (new.join(ranks.select("node", F.col("score").alias("old")), "node")
                .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
         ranks = new
@@ -371,16 +371,15 @@ def complete_linkage(nodes: DataFrame, dist: DataFrame, max_rounds: int = 10_000
     checkpointed each round, so the plan stays small and survives lost executors."""
     spark = nodes.sparkSession
     checkpoint_root(spark)
-    leaves = _number(nodes.select("node").distinct(), ["node"]) \
-        .select("node", F.col("_idx").alias("id")).checkpoint()
+    leaves = cut_lineage(_number(nodes.select("node").distinct(), ["node"])
+                         .select("node", F.col("_idx").alias("id")))
     n = leaves.count()
     ids_a = leaves.select(F.col("node").alias("a"), F.col("id").alias("ia"))
     ids_b = leaves.select(F.col("node").alias("b"), F.col("id").alias("ib"))
     both = dist.select("a", "b", "d").unionByName(dist.select(F.col("b").alias("a"), F.col("a").alias("b"), "d"))
-    pairs = (both.join(ids_a, "a").join(ids_b, "b").where(F.col("ia") != F.col("ib"))
-             .groupBy(F.col("ia").alias("a"), F.col("ib").alias("b")).agg(F.min("d").alias("d"))
-             .checkpoint())
-    sizes = leaves.select("id", F.lit(1).cast("bigint").alias("size")).checkpoint()
+    pairs = cut_lineage(both.join(ids_a, "a").join(ids_b, "b").where(F.col("ia") != F.col("ib"))
+                        .groupBy(F.col("ia").alias("a"), F.col("ib").alias("b")).agg(F.min("d").alias("d")))
+    sizes = cut_lineage(leaves.select("id", F.lit(1).cast("bigint").alias("size")))
     merges = spark.createDataFrame([], "id bigint, left bigint, right bigint, distance double, size bigint")
     next_id = n
     for _ in range(max_rounds):
@@ -391,30 +390,30 @@ def complete_linkage(nodes: DataFrame, dist: DataFrame, max_rounds: int = 10_000
         back = nn.select(F.col("a").alias("nb"), F.col("nb").alias("a"))
         mutual = nn.join(back, ["a", "nb"]).where(F.col("a") < F.col("nb"))
         numbered = _number(mutual, ["nd", "a"])
-        pairs_new = numbered.select((F.lit(next_id) + F.col("_idx")).alias("id"), F.col("a").alias("left"),
-                                    F.col("nb").alias("right"), F.col("nd").alias("distance")).checkpoint()
+        pairs_new = cut_lineage(numbered.select((F.lit(next_id) + F.col("_idx")).alias("id"), F.col("a").alias("left"),
+                                                F.col("nb").alias("right"), F.col("nd").alias("distance")))
         rep = (pairs_new.select(F.col("left").alias("old"), "id")
                .unionByName(pairs_new.select(F.col("right").alias("old"), "id")))
         new_sizes = (rep.join(sizes.withColumnRenamed("id", "old"), "old")
                      .groupBy("id").agg(F.sum("size").alias("size")))
-        new = pairs_new.join(new_sizes, "id").checkpoint()
+        new = cut_lineage(pairs_new.join(new_sizes, "id"))
         m = new.count()
-        merges = merges.unionByName(new).checkpoint()
-        sizes = sizes.unionByName(new.select("id", "size")).checkpoint()
+        merges = cut_lineage(merges.unionByName(new))
+        sizes = cut_lineage(sizes.unionByName(new.select("id", "size")))
         ra = rep.select(F.col("old").alias("a"), F.col("id").alias("ra"))
         rb = rep.select(F.col("old").alias("b"), F.col("id").alias("rb"))
         parts_a = F.when(F.col("_na"), 2).otherwise(1)
         parts_b = F.when(F.col("_nb"), 2).otherwise(1)
-        pairs = (pairs.join(ra, "a", "left").join(rb, "b", "left")
-                 .select(F.coalesce("ra", "a").alias("a"), F.coalesce("rb", "b").alias("b"), "d",
-                         F.col("ra").isNotNull().alias("_na"), F.col("rb").isNotNull().alias("_nb"))
-                 .where(F.col("a") != F.col("b"))
-                 .groupBy("a", "b", "_na", "_nb").agg(F.max("d").alias("d"), F.count(F.lit(1)).alias("_c"))
-                 .where(F.col("_c") == parts_a * parts_b)
-                 .select("a", "b", "d")
-                 .checkpoint())
+        pairs = cut_lineage(
+            pairs.join(ra, "a", "left").join(rb, "b", "left")
+            .select(F.coalesce("ra", "a").alias("a"), F.coalesce("rb", "b").alias("b"), "d",
+                    F.col("ra").isNotNull().alias("_na"), F.col("rb").isNotNull().alias("_nb"))
+            .where(F.col("a") != F.col("b"))
+            .groupBy("a", "b", "_na", "_nb").agg(F.max("d").alias("d"), F.count(F.lit(1)).alias("_c"))
+            .where(F.col("_c") == parts_a * parts_b)
+            .select("a", "b", "d"))
         next_id += m
-    merges = merges.checkpoint()
+    merges = cut_lineage(merges)
     # Clusters still apart are at distance 1 from each other: chain them in id order.
     used = merges.select(F.col("left").alias("id")).unionByName(merges.select(F.col("right").alias("id")))
     roots = sizes.join(used, "id", "left_anti")
@@ -440,16 +439,16 @@ def flat_clusters(leaves: DataFrame, merges: DataFrame, k: int) -> DataFrame:
     kept = ranked.where(F.col("_idx") < F.lit(n - k))
     parent = (kept.select(F.col("left").alias("child"), F.col("id").alias("parent"))
               .unionByName(kept.select(F.col("right").alias("child"), F.col("id").alias("parent"))))
-    anc = parent.select("child", F.col("parent").alias("anc")).checkpoint()
+    anc = cut_lineage(parent.select("child", F.col("parent").alias("anc")))
     while True:
         hop = anc.select(F.col("child").alias("anc"), F.col("anc").alias("_up"))
         step = anc.join(hop, "anc", "left")
         moved = not step.where(F.col("_up").isNotNull()).isEmpty()
-        anc = step.select("child", F.coalesce("_up", "anc").alias("anc")).checkpoint()
+        anc = cut_lineage(step.select("child", F.coalesce("_up", "anc").alias("anc")))
         if not moved:
             break
-    up = (leaves.join(anc, leaves["id"] == anc["child"], "left")
-          .select("node", F.col("id").alias("leaf"), F.coalesce("anc", "id").alias("root"))).checkpoint()
+    up = cut_lineage(leaves.join(anc, leaves["id"] == anc["child"], "left")
+                     .select("node", F.col("id").alias("leaf"), F.coalesce("anc", "id").alias("root")))
     firsts = up.groupBy("root").agg(F.min("leaf").alias("_first"))
-    labels = _number(firsts, ["_first"]).select("root", (F.col("_idx") + 1).cast("int").alias("cluster")).checkpoint()
+    labels = cut_lineage(_number(firsts, ["_first"]).select("root", (F.col("_idx") + 1).cast("int").alias("cluster")))
     return up.join(labels, "root").select("node", "cluster")

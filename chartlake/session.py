@@ -70,3 +70,16 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` to the shared checkpoint folder, computing it once.
+
+    A checkpoint writes its files in a second pass over the data; caching first lets that pass
+    read the cached blocks instead of recomputing the plan. The cache is dropped once the files
+    are written."""
+    checkpoint_root(df.sparkSession)
+    cached = df.cache()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
