@@ -102,7 +102,8 @@ def batch_predict(spark: SparkSession, root: str, preset: int = 1) -> DataFrame:
     rows = modelling_table(spark, root).select("track_id", *feat.DERIVED_FEATURES)
     tracks = descriptors(t).withColumnRenamed("id", "track_id").join(rows, "track_id", "left")
     out = loaded.transform(mdl.with_double_features(tracks, FEATURES))
-    lo, hi = feat.fit_min_max(train, ["popularity"]).mins["popularity"], feat.fit_min_max(train, ["popularity"]).maxs["popularity"]
+    scale = feat.fit_min_max(train, ["popularity"])
+    lo, hi = scale.mins["popularity"], scale.maxs["popularity"]
     y = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("prediction")))
     return out.select("track_id", y.alias("y_pred"), (y * F.lit(float(hi - lo)) + F.lit(float(lo))).alias("popularity_pred"))
 
@@ -110,8 +111,13 @@ def batch_predict(spark: SparkSession, root: str, preset: int = 1) -> DataFrame:
 def predict_popularity(spark: SparkSession, root: str, track_ids: list[str] | None = None,
                        preset: int = 5) -> DataFrame:
     """For the given track ids (all catalogue tracks by default): predicted level, class
-    probabilities and display details, from the saved and reloaded classifier."""
-    _, model = run_preset(spark, root, preset)
+    probabilities and display details, from the saved and reloaded classifier (fitted on the
+    training rows; cross-validation is the training job's concern)."""
+    p = mdl.PRESETS[preset]
+    train, _ = classification_rows(spark, root)
+    folder = _run_folder(spark, p.task, preset)
+    mdl.pipeline(FEATURES, p).fit(train).write().save(f"{folder}/model")
+    model = PipelineModel.load(f"{folder}/model")
     rows = mdl.with_double_features(modelling_table(spark, root), FEATURES)
     if track_ids is not None:
         wanted = spark.createDataFrame([(i,) for i in track_ids], "track_id string")
