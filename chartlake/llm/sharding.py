@@ -1,7 +1,7 @@
 """Dealing documents into shards of nearly equal bytes while equal texts stay together.
 
-The largest groups of equal texts are partitioned by Karmarkar-Karp differencing in one place, as
-many as a fixed number. The small ones that remain are partitioned in chunks within tasks; each chunk
+Large groups of equal texts are partitioned by Karmarkar-Karp differencing in one place. A group is
+large if it has more than 1 / LARGE_GROUPS of all bytes, so there are never more than that. The small ones that remain are partitioned in chunks within tasks; each chunk
 starts from its share of the imbalance that the large groups left, and so evens it out.
 """
 
@@ -88,19 +88,16 @@ def shard_documents(docs: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
                         F.unhex(F.sha2(F.when(F.col("text").isNull(), F.lit(b"\0null")).otherwise(text), 256)).alias("digest"))
     sized = stored(sized, "sharding-sizes")
     groups = stored(sized.groupBy("digest").agg(F.sum("size").alias("bytes")), "sharding-groups")
-    large = groups.orderBy(F.desc("bytes"), "digest").limit(LARGE_GROUPS).collect()
+    total = groups.agg(F.sum("bytes")).first()[0] or 0
+    is_large = F.col("bytes") * LARGE_GROUPS > total
+    large = sorted(groups.where(is_large).collect(), key=lambda g: (-g["bytes"], g["digest"]))
     shards = difference([g["bytes"] for g in large], n_shards)
     held = [0] * n_shards
     for g, shard in zip(large, shards):
         held[shard] += g["bytes"]
-    schema = "digest binary, shard int"
-    dealt = spark.createDataFrame([(bytes(g["digest"]), shard) for g, shard in zip(large, shards)], schema)
-    if len(large) == LARGE_GROUPS:
-        last = large[-1]
-        small = groups.where((F.col("bytes") < last["bytes"]) | (F.col("bytes") == last["bytes"]) & (F.col("digest") > F.lit(bytes(last["digest"]))))
-        total = small.agg(F.sum("bytes")).first()[0]
-        if total:
-            dealt = dealt.unionByName(_deal_small(small, held, total, n_shards))
+    dealt = spark.createDataFrame([(bytes(g["digest"]), shard) for g, shard in zip(large, shards)], "digest binary, shard int")
+    if total > sum(held):
+        dealt = dealt.unionByName(_deal_small(groups.where(~is_large), held, total - sum(held), n_shards))
     dealt = stored(dealt, "sharding-groups-dealt")
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
