@@ -53,17 +53,40 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> PackingPla
         hits = np.flatnonzero((left[longer] > 0) & (left[gap - longer] > (longer * 2 == gap)))
         return [int(longer[hits[0]]), gap - int(longer[hits[0]])] if len(hits) else []
 
+    def sums_of_two() -> np.ndarray:
+        """Which sums up to ``capacity`` two available lengths may have, as bits of shifted masks."""
+        mask = sums = 0
+        lengths = np.flatnonzero(left).tolist()
+        for a in lengths:
+            mask |= 1 << a
+        for a in lengths:
+            sums |= mask << a
+        data = (sums & (1 << capacity + 1) - 1).to_bytes(capacity // 8 + 1, "little")
+        return np.unpackbits(np.frombuffer(data, np.uint8), bitorder="little").astype(bool)
+
+    pairs = sums_of_two()  # lengths only run out, so an old index still has every possible sum
+
     def exact(gap: int) -> list[int]:
+        nonlocal pairs
         if left[gap]:
             return [gap]
         if found := two(gap):
             return found
-        for a in np.flatnonzero(left[:gap - 1])[::-1]:
-            left[a] -= 1
-            found = two(gap - int(a))
-            left[a] += 1
-            if found:
-                return [int(a), *found]
+        for fresh in (False, True):
+            if fresh:
+                pairs = sums_of_two()
+            singles = np.flatnonzero(left[:gap])
+            hopeful = singles[pairs[gap - singles]][::-1].tolist()
+            if not hopeful:
+                break
+            for a in hopeful:
+                left[a] -= 1
+                found = two(gap - a)
+                left[a] += 1
+                if found:
+                    return [a, *found]
+                if not fresh:
+                    break
         return []
 
     for longest in range(capacity, 0, -1):

@@ -7,11 +7,12 @@ ids of its words in order. Corpora repeat their words, so most words cost one di
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Sequence
 
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -29,6 +30,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[str | None]) -> Iterable[bytes]:
@@ -36,10 +38,8 @@ class WordEncoder:
         for text in texts:
             yield self._ids(text) if text else b""
 
-    def _pack(self, ids: Sequence[int]) -> bytes:
-        import numpy as np
-
-        return np.asarray(ids, dtype="<u4").tobytes()
+    def _pack(self, ids: Sequence[int]) -> bytes:  # array("I") has the 4 little-endian bytes asked for
+        return array("I", ids).tobytes()
 
     def _ids(self, text: str) -> bytes:
         if "<|" in text:  # special tokens are matched in the text as it stands, case included
@@ -61,8 +61,12 @@ class WordEncoder:
         # A full stop or comma after an ASCII letter is a piece of its own at a word's end.
         stems = {w: w[:-1] for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
         plain = [w for w in {b".", b","}.union(stems.get(w, w) for w in new) if w not in known]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)
-        known.update((w, self._pack(e.ids)) for w, e in zip(plain, found))
+        # Normalising and splitting leave a word of lower-case ASCII letters as it is.
+        pieces = self.model.tokenize
+        known.update((w, self._pack([t.id for t in pieces(w.decode())])) for w in plain if w.isalpha())
+        other = [w for w in plain if not w.isalpha()]
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+        known.update((w, self._pack(e.ids)) for w, e in zip(other, found))
         known.update((w, known[stem] + known[w[-1:]]) for w, stem in stems.items())
 
 
