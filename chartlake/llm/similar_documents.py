@@ -12,15 +12,18 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from chartlake.llm.tables import documents, stored
-from chartlake.llm.windows import word_symbols
+from chartlake.llm.windows import keyed_texts, word_symbols
 
 N_WORDS = 4
 PERCENT = 85
 #: Below this size, single n-grams stand for blocks, as blocks would often be empty.
 SMALL = 100
+#: An n-gram of small sets is frequent if it makes up more than one in so many of all their members; so no
+#: more than this can be frequent.
+MOST_FREQUENT = 100_000
 _BATCH_TEXT = 4 << 20
 _U = np.uint64
 
@@ -47,14 +50,18 @@ def shingle_sets(texts: Sequence[bytes], n_words: int) -> tuple[np.ndarray, np.n
     return grams[new], np.bincount(text[new], minlength=len(counts))
 
 
-def block_keys(grams: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which two linked sets share at least one, and the number of the set of each."""
+def block_keys(grams: np.ndarray, sizes: np.ndarray, percent: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which two linked sets share at least one, and the number of the set of each. ``frequent`` are
+    n-grams, in ascending order, that small sets use last."""
     owner = np.repeat(np.arange(len(sizes)), sizes)
     place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     n = sizes[owner]
-    # Of sets in hash order, linked ones share one of their first n - ceil(percent * n) + 1 members.
-    small = (n * percent < SMALL * 100) & (place <= n - -(-n * percent // 100))
-    keys, owners = [grams[small]], [owner[small]]
+    # Of sets in one order, linked ones share one of their first n - ceil(percent * n) + 1 members.
+    small = np.flatnonzero(n * percent < SMALL * 100)
+    late = np.isin(grams[small], frequent)
+    first = place[small] <= (n - -(-n * percent // 100))[small]
+    by_rarity = small[np.lexsort((grams[small], late, owner[small]))][first]
+    keys, owners = [grams[by_rarity]], [owner[by_rarity]]
     # Linked sets are in the same class of sizes or in neighbouring ones, so each uses two divisions.
     ratio = percent / 100
     level = np.floor(np.log(np.maximum(sizes, 1)) / -np.log(ratio) + 1e-9).astype(np.int64)
@@ -77,17 +84,25 @@ def block_keys(grams: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.n
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def _nodes(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A number for each set, from all of its members."""
+    mixed = np.concatenate([[_U(0)], np.cumsum((grams ^ grams >> _U(33)) * _U(0xFF51AFD7ED558CCD))])
+    ends = np.cumsum(sizes)
+    return (mixed[ends] - mixed[ends - sizes]).view(np.int64)
+
+
 def _describe(docs: DataFrame, n_words: int) -> DataFrame:
-    """doc_id, n_shingles, and node: a number that only documents with equal sets share."""
+    """row, doc_id, n_shingles, node (a number that only documents with equal sets share), and the members of
+    small sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data in _chunks(batches):
             grams, sizes = shingle_sets(data, n_words)
-            mixed = np.concatenate([[_U(0)], np.cumsum((grams ^ grams >> _U(33)) * _U(0xFF51AFD7ED558CCD))])
-            ends = np.cumsum(sizes)
-            nodes = (mixed[ends] - mixed[ends - sizes]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(nodes)], ["doc_id", "n_shingles", "node"])
+            nodes, ends = _nodes(grams, sizes), np.cumsum(sizes)
+            members = [grams[e - n:e].view(np.int64) if n < SMALL else None for e, n in zip(ends, sizes)]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(sizes), pa.array(nodes), pa.array(members, pa.list_(pa.int64()))],
+                                             ["row", "doc_id", "n_shingles", "node", "members"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long")
+    return docs.mapInArrow(run, "row long, doc_id long, n_shingles long, node long, members array<long>")
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
@@ -102,29 +117,35 @@ def _chunks(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]
                 yield (batch.slice(a, b - a), *(t[a:b] for t in texts))
 
 
-def _shared_keys(texts: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """key, node and size wherever two or more different sets have a key."""
+def _shared_keys(texts: DataFrame, n_words: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """key, node and n (size of its set) wherever two or more different sets have a key."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data in _chunks(batches):
+        for _, data in _chunks(batches):
             grams, sizes = shingle_sets(data, n_words)
-            keys, owners = block_keys(grams, sizes, percent)
-            nodes = batch.column("node").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes[owners])], ["key", "node"])
+            nodes = _nodes(grams, sizes)
+            keys, owners = block_keys(grams, sizes, percent, frequent)
+            # Copies within the piece are sent once.
+            first = np.zeros(len(nodes), bool)
+            first[np.unique(nodes, return_index=True)[1]] = True
+            keys, owners = keys[first[owners]], owners[first[owners]]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes[owners]), pa.array(sizes[owners].astype(np.int32))], ["key", "node", "n"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(b.column("key").to_numpy(), b.column("node").to_numpy()) for b in batches]
+        held = [[b.column(c).to_numpy() for c in ("key", "node", "n")] for b in batches]
         if held:
-            keys, nodes = (np.concatenate(x) for x in zip(*held))
-            order = np.argsort(keys)
-            keys, nodes = keys[order], nodes[order]
+            keys, nodes, n = (np.concatenate(x) for x in zip(*held))
+            order = np.lexsort((nodes, keys))
+            keys, nodes, n = keys[order], nodes[order], n[order]
+            new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])])
+            keys, nodes, n = keys[new], nodes[new], n[new]
             same = keys[1:] == keys[:-1]
             several = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-            yield pa.RecordBatch.from_arrays([pa.array(keys[several]), pa.array(nodes[several])], ["key", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[several]) for x in (keys, nodes, n)], ["key", "node", "n"])
 
-    return texts.mapInArrow(cut, "key long, node long").repartition("key").mapInArrow(shared, "key long, node long").distinct()
+    return texts.mapInArrow(cut, "key long, node long, n int").repartition("key").mapInArrow(shared, "key long, node long, n int")
 
 
-def _links(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, described: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose overlap reaches the bound of their sizes."""
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, left, right in _chunks(batches, "left", "right"):
@@ -138,10 +159,19 @@ def _links(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> Da
             linked = pa.array(100 * overlap >= percent * (m + n - overlap))
             yield pa.RecordBatch.from_arrays([batch.column(c).filter(linked) for c in ("a", "b")], ["a", "b"])
 
-    of = lambda c, side: texts.select(F.col("node").alias(c), F.col("data").alias(side))
+    # One text stands for all with an equal set.
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    rows = stored(described.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row")), "similar-rows")
+    sets = stored(rows.join(texts, "row").select("node", "data"), "similar-sets")
+    of = lambda c, side: sets.select(F.col("node").alias(c), F.col("data").alias(side))
     return pairs.join(of("b", "right"), "b").join(of("a", "left"), "a").select("a", "b", "left", "right").mapInArrow(multiply, "a long, b long")
 
 
+def _alike(m: str, n: str, percent: int) -> Column:
+    """Whether sets of these sizes can reach the similarity at all."""
+    return 100 * F.least(m, n) >= percent * F.greatest(m, n)
+
+
 def connect(links: DataFrame) -> DataFrame:
     """node and component (its smallest node) of all nodes in ``links`` (a, b).
 
@@ -171,25 +201,30 @@ def group_similar_documents(docs: DataFrame, n_words: int = N_WORDS, percent: in
     ``percent`` * union of their sets of distinct ``n_words``-grams. Returns doc_id, n_shingles and
     component_id, the smallest doc_id of the group. Null, empty and blank texts have an empty set and stay
     alone; so does a null id unless its text has links. Repeated rows are in one group."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+    texts = keyed_texts(docs)
     described = stored(_describe(texts, n_words), "similar-described")
-    sets = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    # One text stands for all with an equal set, so copies are never compared with each other.
-    chosen = stored(sets.join(texts, "doc_id").select("node", "data").dropDuplicates(["node"]), "similar-sets")
-    keys = stored(_shared_keys(chosen, n_words, percent), "similar-keys")
-
-    pivots = keys.groupBy("key").agg(F.min("node").alias("a"))
-    near = keys.join(pivots, "key").where("a != node").select("a", F.col("node").alias("b")).distinct()
-    links = stored(_links(near, chosen, n_words, percent), "similar-links")
+    total = described.agg(F.sum(F.size("members"))).first()[0] or 0
+    members = described.select(F.explode("members").alias("gram")).groupBy("gram").count()
+    frequent = members.where(F.col("count") * MOST_FREQUENT > total).where("count > 2").select("gram").collect()
+    frequent = np.sort(np.array([r["gram"] for r in frequent], np.int64).view(_U))
+    keys = stored(_shared_keys(texts, n_words, percent, frequent), "similar-keys")
+
+    pivots = keys.groupBy("key").agg(F.min_by(F.struct("node", "n"), "node").alias("pivot"))
+    near = keys.join(pivots, "key").where((F.col("pivot.node") != F.col("node")) & _alike("n", "pivot.n", percent))
+    near = stored(near.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct(), "similar-near")
+    links = stored(_links(near, described, texts, n_words, percent), "similar-links")
     groups = stored(connect(links), "similar-groups")
 
     # A key's documents are mostly in one group by now; all others meet everyone outside their own.
-    grouped = keys.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    grouped = keys.join(groups, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
     grouped = stored(grouped, "similar-grouped")
-    main = grouped.groupBy("key", "component").count().groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    apart = grouped.join(main, "key").where("component != main").select("key", F.col("node").alias("x"), F.col("component").alias("own"))
-    rest = apart.join(grouped, "key").where("component != own").select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-    more = stored(_links(rest.join(near, ["a", "b"], "left_anti"), chosen, n_words, percent), "similar-links")
+    main = grouped.groupBy("key", "component").count().groupBy("key").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    apart = grouped.join(main, "key").where("component != main").select("key", F.col("node").alias("x"), F.col("n").alias("m"), F.col("component").alias("own"))
+    rest = apart.join(grouped, "key").where((F.col("component") != F.col("own")) & _alike("m", "n", percent))
+    rest = rest.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+    rest = stored(rest.join(near, ["a", "b"], "left_anti"), "similar-rest")
+    more = stored(_links(rest, described, texts, n_words, percent), "similar-links")
     if not more.isEmpty():
         groups = stored(connect(links.unionByName(more)), "similar-groups")
 
