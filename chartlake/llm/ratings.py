@@ -49,7 +49,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(features: Sequence[Sequence[int]], grades: Sequence[int], n_grades: int = N_GRADES,
-                rounds: int = ROUNDS, penalty: float = 2e-5) -> tuple[np.ndarray, np.ndarray]:
+                rounds: int = ROUNDS, penalty: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
     """Weights per bucket and ascending thresholds of P(grade <= k) = sigmoid(threshold[k] - score)."""
     y = np.asarray(grades)
     lengths = np.fromiter(map(len, features), np.int64, len(features))
