@@ -45,7 +45,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, gram: int = GRA
     kept_sha256 and kept, the remaining bytes. Matches never cross documents and are judged on the input.
     A null text is empty; repeated rows are copies of each other. ``gram`` is a power of two below ``window``."""
     texts = keyed_texts(docs)
-    spans = stored(match_windows(texts, window, gram, byte_symbols, lambda t, m: repeated_spans(t, m, window)), "repeated-bytes")
+    spans = stored(match_windows(texts, window, gram, byte_symbols, lambda t, m: repeated_spans(t, m, window), finer=3), "repeated-bytes")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -73,14 +73,16 @@ def _segments(hashes: np.ndarray, counts: np.ndarray, window: int, gram: int) ->
 
 
 def match_windows(docs: DataFrame, window: int, gram: int, symbols: Callable,
-                  match: Callable[[list[bytes], np.ndarray], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]) -> DataFrame:
+                  match: Callable[[list[bytes], np.ndarray], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]],
+                  finer: int = 1) -> DataFrame:
     """Find spans by comparing windows with all equal ones.
 
     ``docs`` has row (long, equal for equal rows), doc_id and data (binary). ``symbols`` cuts texts into symbols.
     ``match`` gets the segments of a bucket that may share a window with another, and their table of row,
-    document and first symbol; it returns row, begin and end of spans, in symbols. Returns the spans."""
+    document and first symbol; it returns row, begin and end of spans, in symbols. Returns the spans. There are
+    ``finer`` times as many buckets, for a ``match`` that needs more memory."""
     total = docs.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    n_buckets = max(1, -(-total // BUCKET_BYTES))
+    n_buckets = max(1, -(-total // BUCKET_BYTES) * finer)
 
     def send(held: list[tuple[np.ndarray, bytes]]) -> Iterator[pa.RecordBatch]:
         """One row per bucket with the table and the texts of its segments."""
