@@ -2,8 +2,9 @@
 
 The document by n-gram incidence matrix is cut into column blocks, as many as a linked pair can have
 differing n-grams, and one more; so linked documents agree in a whole block. Documents that share a block
-are multiplied: their overlaps are counted n-gram by n-gram, and pairs below the bound that follows from
-their sizes are discarded. Each document first meets one other per block, then all in other groups.
+are multiplied, first as short rows of bits that bound their overlap from above: pairs below the bound that
+follows from their sizes are discarded. For the others, overlaps are counted n-gram by n-gram. Each document
+first meets the most central one of each block, then those of other groups.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ SMALL = 100
 #: An n-gram of small sets is frequent if it makes up more than one in so many of all their members; so no
 #: more than this can be frequent.
 MOST_FREQUENT = 100_000
+#: Logarithm of the greatest length of a set's parity bits. Longer ones would part large sets more sharply.
+MOST_BITS = 15
+#: Sets of one key that are compared at a time with as many others.
+PART = 512
 _BATCH_TEXT = 4 << 20
 _U = np.uint64
 
@@ -91,18 +96,65 @@ def _nodes(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (mixed[ends] - mixed[ends - sizes]).view(np.int64)
 
 
+def parity_bits(grams: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """A bit string for each set: every member flips the bit that its hash names.
+
+    Two of them differ in no more bits than there are members that only one of the sets has."""
+    lengths = 1 << np.clip(np.ceil(np.log2(2 * np.maximum(sizes, 1))), 6, MOST_BITS).astype(np.int64)
+    ends = np.cumsum(lengths)
+    at = np.repeat(ends - lengths, sizes) + ((grams >> _U(24)).view(np.int64) & np.repeat(lengths - 1, sizes))
+    bits = np.packbits(np.bincount(at, minlength=int(lengths.sum())) & 1, bitorder="little").tobytes()
+    return [bits[(e - n) // 8:e // 8] for e, n in zip(ends.tolist(), lengths.tolist())]
+
+
+def _differing(a: bytes, b: bytes) -> int:
+    """Bits in which two parity strings differ; the longer one is folded to the other's length."""
+    if len(a) > len(b):
+        a, b = b, a
+    x, n = int.from_bytes(b, "little"), 8 * len(b)
+    while n > 8 * len(a):
+        n >>= 1
+        x = x >> n ^ x & (1 << n) - 1
+    return (x ^ int.from_bytes(a, "little")).bit_count()
+
+
+def _folded(bits: Sequence[bytes], length: int) -> np.ndarray:
+    """Parity bits as rows of ``length`` zeros and ones; longer ones are folded."""
+    rows = np.zeros((len(bits), length), np.float32)
+    for row, own in zip(rows, bits):
+        own = np.unpackbits(np.frombuffer(own, np.uint8), bitorder="little").reshape(-1, length)
+        row[:] = np.bitwise_xor.reduce(own, axis=0)
+    return rows
+
+
+def possible_links(left: Sequence[bytes], m: np.ndarray, right: Sequence[bytes], n: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of ``left`` and ``right``, given as parity bits and sizes of the sets, may be linked.
+
+    A product of the two matrices counts common bits; pairs that differ in more bits than their sizes allow drop out."""
+    able = np.zeros((len(left), len(right)), bool)
+    lengths_left, lengths_right = (np.fromiter((8 * len(x) for x in side), np.int64, len(side)) for side in (left, right))
+    for length in np.unique(np.concatenate([lengths_left, lengths_right])).tolist():
+        for exact, longer in ((lengths_left == length, lengths_right >= length), (lengths_left > length, lengths_right == length)):
+            i, j = np.flatnonzero(exact), np.flatnonzero(longer)
+            if len(i) and len(j):
+                x, y = _folded([left[k] for k in i], length), _folded([right[k] for k in j], length)
+                differ = x.sum(1)[:, None] + y.sum(1) - 2 * (x @ y.T)
+                able[np.ix_(i, j)] = differ * (100 + percent) <= (m[i][:, None] + n[j]) * (100 - percent)
+    return able
+
+
 def _describe(docs: DataFrame, n_words: int) -> DataFrame:
-    """row, doc_id, n_shingles, node (a number that only documents with equal sets share), and the members of
-    small sets."""
+    """row, doc_id, n_shingles, node (a number that only documents with equal sets share), the parity bits, and
+    the members of small sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data in _chunks(batches):
             grams, sizes = shingle_sets(data, n_words)
             nodes, ends = _nodes(grams, sizes), np.cumsum(sizes)
             members = [grams[e - n:e].view(np.int64) if n < SMALL else None for e, n in zip(ends, sizes)]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(sizes), pa.array(nodes), pa.array(members, pa.list_(pa.int64()))],
-                                             ["row", "doc_id", "n_shingles", "node", "members"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(sizes), pa.array(nodes), pa.array(parity_bits(grams, sizes), pa.binary()),
+                                              pa.array(members, pa.list_(pa.int64()))], ["row", "doc_id", "n_shingles", "node", "bits", "members"])
 
-    return docs.mapInArrow(run, "row long, doc_id long, n_shingles long, node long, members array<long>")
+    return docs.mapInArrow(run, "row long, doc_id long, n_shingles long, node long, bits binary, members array<long>")
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
@@ -118,7 +170,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]
 
 
 def _shared_keys(texts: DataFrame, n_words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """key, node and n (size of its set) wherever two or more different sets have a key."""
+    """key, node, n (size of its set) and met (sets that have the key) wherever two or more different sets have a key."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data in _chunks(batches):
             grams, sizes = shingle_sets(data, n_words)
@@ -138,11 +190,66 @@ def _shared_keys(texts: DataFrame, n_words: int, percent: int, frequent: np.ndar
             keys, nodes, n = keys[order], nodes[order], n[order]
             new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])])
             keys, nodes, n = keys[new], nodes[new], n[new]
-            same = keys[1:] == keys[:-1]
-            several = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-            yield pa.RecordBatch.from_arrays([pa.array(x[several]) for x in (keys, nodes, n)], ["key", "node", "n"])
+            _, of, times = np.unique(keys, return_inverse=True, return_counts=True)
+            met = times[of]
+            yield pa.RecordBatch.from_arrays([pa.array(x[met > 1]) for x in (keys, nodes, n, met)], ["key", "node", "n", "met"])
 
-    return texts.mapInArrow(cut, "key long, node long, n int").repartition("key").mapInArrow(shared, "key long, node long, n int")
+    return texts.mapInArrow(cut, "key long, node long, n int").repartition("key").mapInArrow(shared, "key long, node long, n int, met long")
+
+
+def _able(pairs: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that do not differ in too many bits."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right, sizes = (batch.column(c).to_pylist() for c in ("left", "right", "sizes"))
+            can = [_differing(x, y) * (100 + percent) <= n * (100 - percent) for x, y, n in zip(left, right, sizes)]
+            yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(can, pa.bool_())) for c in ("a", "b")], ["a", "b"])
+
+    a, b = (bits.select(F.col("node").alias(c), F.col("bits").alias(side), F.col("size").alias(size)) for c, side, size in (("a", "left", "m"), ("b", "right", "n")))
+    both = pairs.join(b, "b").join(a, "a").select("a", "b", "left", "right", (F.col("m") + F.col("n")).alias("sizes"))
+    return both.mapInArrow(near, "a long, b long")
+
+
+def _apart(grouped: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different groups that share a key and may be linked.
+
+    ``grouped`` has key, node, met and component. The sets of a key are cut into parts of about ``PART``;
+    every two parts are multiplied in a block of their own, so no task holds all sets of a frequent key."""
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _runs(batches, ("key", "low", "high")):
+            node, size, group, part, low, high = (block.column(c).to_numpy() for c in ("node", "size", "component", "part", "low", "high"))
+            texts = block.column("bits").to_pylist()
+            i, j = np.flatnonzero(part == low[0]), np.flatnonzero(part == high[0])
+            able = possible_links([texts[k] for k in i], size[i], [texts[k] for k in j], size[j], percent)
+            x, y = np.nonzero(able & (group[i][:, None] != group[j]))
+            a, b = node[i][x], node[j][y]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.bit_xor(F.xxhash64("node")).alias("sets"))
+    # Similar documents share many keys; one of those with the same sets is enough.
+    mixed = mixed.where("first != last").groupBy("sets").agg(F.min("key").alias("key")).select("key")
+    parts = F.ceil(F.col("met") / PART)
+    rows = grouped.join(mixed, "key").withColumn("part", F.pmod("node", parts)).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    rows = rows.select("key", "node", "component", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    blocks = rows.join(bits, "node").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    return blocks.mapInArrow(multiply, "a long, b long").distinct()
+
+
+def _runs(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.Table]:
+    """Stretches of rows with equal values of ``by``, each whole even where it runs over several batches."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([held, table]).combine_chunks() if held else table
+        new = np.zeros(max(len(table) - 1, 0), bool)
+        for c in by:
+            new |= np.diff(table.column(c).to_numpy()) != 0
+        cuts = [0, *(np.flatnonzero(new) + 1).tolist()]
+        for a, b in zip(cuts, cuts[1:]):
+            yield table.slice(a, b - a)
+        held = table.slice(cuts[-1])
+    if held:
+        yield held
 
 
 def _links(pairs: DataFrame, described: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
@@ -162,7 +269,7 @@ def _links(pairs: DataFrame, described: DataFrame, texts: DataFrame, n_words: in
     # One text stands for all with an equal set.
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     rows = stored(described.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row")), "similar-rows")
-    sets = stored(rows.join(texts, "row").select("node", "data"), "similar-sets")
+    sets = stored(rows.join(texts, "row").select("node", "data").dropDuplicates(["node"]), "similar-sets")
     of = lambda c, side: sets.select(F.col("node").alias(c), F.col("data").alias(side))
     return pairs.join(of("b", "right"), "b").join(of("a", "left"), "a").select("a", "b", "left", "right").mapInArrow(multiply, "a long, b long")
 
@@ -209,21 +316,20 @@ def group_similar_documents(docs: DataFrame, n_words: int = N_WORDS, percent: in
     frequent = np.sort(np.array([r["gram"] for r in frequent], np.int64).view(_U))
     keys = stored(_shared_keys(texts, n_words, percent, frequent), "similar-keys")
 
-    pivots = keys.groupBy("key").agg(F.min_by(F.struct("node", "n"), "node").alias("pivot"))
+    # An original meets more sets than its altered copies do, and is like all of them: the best one to compare with.
+    central = keys.groupBy("node").agg(F.sum("met").alias("central"))
+    pivots = keys.join(central, "node").groupBy("key").agg(F.max_by(F.struct("node", "n"), F.struct("central", "node")).alias("pivot"))
     near = keys.join(pivots, "key").where((F.col("pivot.node") != F.col("node")) & _alike("n", "pivot.n", percent))
-    near = stored(near.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct(), "similar-near")
+    near = near.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct()
+    bits = described.join(keys.select("node").distinct(), "node").groupBy("node").agg(F.first("bits").alias("bits"), F.first("n_shingles").alias("size"))
+    bits = stored(bits, "similar-bits")
+    near = stored(_able(near, bits, percent), "similar-near")
     links = stored(_links(near, described, texts, n_words, percent), "similar-links")
     groups = stored(connect(links), "similar-groups")
 
-    # A key's documents are mostly in one group by now; all others meet everyone outside their own.
-    grouped = keys.join(groups, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
-    grouped = stored(grouped, "similar-grouped")
-    main = grouped.groupBy("key", "component").count().groupBy("key").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    apart = grouped.join(main, "key").where("component != main").select("key", F.col("node").alias("x"), F.col("n").alias("m"), F.col("component").alias("own"))
-    rest = apart.join(grouped, "key").where((F.col("component") != F.col("own")) & _alike("m", "n", percent))
-    rest = rest.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-    rest = stored(rest.join(near, ["a", "b"], "left_anti"), "similar-rest")
+    # A key's documents are mostly in one group by now; those in different groups are all compared.
+    grouped = keys.join(groups, "node", "left").select("key", "node", "met", F.coalesce("component", "node").alias("component"))
+    rest = stored(_apart(stored(grouped, "similar-grouped"), bits, percent), "similar-rest")
     more = stored(_links(rest, described, texts, n_words, percent), "similar-links")
     if not more.isEmpty():
         groups = stored(connect(links.unionByName(more)), "similar-groups")

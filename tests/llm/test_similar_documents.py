@@ -1,8 +1,9 @@
 import random
 
-import pytest
+import numpy as np
 
-from chartlake.llm.similar_documents import drop_similar_documents, group_similar_documents
+from chartlake.llm import similar_documents
+from chartlake.llm.similar_documents import drop_similar_documents, group_similar_documents, parity_bits, possible_links
 
 
 def texts_with_copies():
@@ -42,6 +43,28 @@ def test_groups_match_brute_force(make_docs):
     assert [rows[i]["component_id"] for i in range(len(texts))] == group
 
 
+def test_small_parts_give_the_same_groups(make_docs, monkeypatch):
+    docs = make_docs(enumerate(texts_with_copies()))
+    whole = sorted(map(tuple, group_similar_documents(docs).collect()))
+    monkeypatch.setattr(similar_documents, "PART", 2)
+    assert sorted(map(tuple, group_similar_documents(docs).collect())) == whole
+
+
+def test_parity_bits_keep_every_linked_pair():
+    rng = np.random.default_rng(3)
+    sets = []
+    for n in (1, 20, 31, 33, 500, 530, 40_000):
+        base = rng.integers(0, 2**63, n)
+        sets += [np.unique(base), np.unique(np.concatenate([base[n // 10:], rng.integers(0, 2**63, n // 25)]))]
+    sizes = np.array([len(s) for s in sets])
+    bits = parity_bits(np.concatenate(sets).astype(np.uint64), sizes)
+    able = possible_links(bits, sizes, bits, sizes, 85)
+    shared = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+    linked = 100 * shared >= 85 * (sizes[:, None] + sizes - shared)
+    assert able[linked].all() and linked.sum() > len(sets)
+    assert able.sum() < 2 * linked.sum()
+
+
 def test_one_document_of_each_group_stays(make_docs):
     docs = make_docs([(3, "a b c d e"), (1, "A b c d e"), (2, None), (4, ""), (None, "q r s")])
     kept = drop_similar_documents(docs)
