@@ -140,7 +140,7 @@ def possible_links(left: Sequence[bytes], m: np.ndarray, right: Sequence[bytes],
                 x, y = _folded([left[k] for k in i], length), _folded([right[k] for k in j], length)
                 differ = x.sum(1)[:, None] + y.sum(1) - 2 * (x @ y.T)
                 able[np.ix_(i, j)] = differ * (100 + percent) <= (m[i][:, None] + n[j]) * (100 - percent)
-    return able
+    return able & (100 * np.minimum(m[:, None], n) >= percent * np.maximum(m[:, None], n))
 
 
 def _describe(docs: DataFrame, n_words: int) -> DataFrame:
