@@ -2,22 +2,30 @@
 
 Array columns travel as JSON text. Text is quoted and escaped so that commas, quotes and line
 breaks survive. Nulls are written as ``\\N`` and empty strings as ``""``, so the two stay
-distinct after a round trip.
+distinct after a round trip. A text that is itself ``\\N`` gets one more backslash in front.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
 NULL_TEXT = "\\N"
 
 
+def _escaped(name: str) -> Column:
+    return F.when(F.col(name).rlike(r"^\\+N$"), F.concat(F.lit("\\"), F.col(name))).otherwise(F.col(name)).alias(name)
+
+
+def _unescaped(name: str) -> Column:
+    return F.when(F.col(name).rlike(r"^\\\\+N$"), F.expr(f"substring(`{name}`, 2)")).otherwise(F.col(name)).alias(name)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header; nested columns become JSON text."""
     cols = [F.to_json(c.name).alias(c.name) if isinstance(c.dataType, (ArrayType, MapType, StructType))
-            else F.col(c.name) for c in df.schema.fields]
+            else _escaped(c.name) if isinstance(c.dataType, StringType) else F.col(c.name) for c in df.schema.fields]
     (df.select(*cols).write.option("header", True).option("escape", '"').option("quote", '"')
      .option("emptyValue", '""').option("nullValue", NULL_TEXT).option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
@@ -36,5 +44,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str =
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path)).cache()
     cols = [F.from_json(f.name, f.dataType).alias(f.name) if isinstance(f.dataType, (ArrayType, MapType, StructType))
-            else F.col(f.name) for f in schema.fields]
+            else _unescaped(f.name) if isinstance(f.dataType, StringType) else F.col(f.name) for f in schema.fields]
     return raw.where(F.col(CORRUPT).isNull()).select(*cols), raw.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)

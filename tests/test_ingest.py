@@ -2,9 +2,10 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 from pyspark.sql.types import _parse_datatype_string
 
+from chartlake.plans.ingest import ingest_playlists
 from chartlake.sources import csv_tables
 from chartlake.sources.keyed_table import KeyedTable
 
@@ -26,7 +27,8 @@ def test_keyed_upsert_replaces_whole_rows_and_is_idempotent(spark, tmp_dir):
 def test_csv_round_trip_keeps_nulls_empties_and_lines(spark, tmp_dir):
     schema = "track_id string, name string, available_markets array<string>, popularity int"
     rows = [("t1", None, None, None), ("t2", "", [], 0), ("t3", 'say "hi",\nnext line', ["US", "GB"], 7),
-            ("t4", "  padded  ", ["FR"], 100)]
+            ("t4", "  padded  ", ["FR"], 100),
+            ("t5", "\\N", ["\\N"], 1), ("t6", "\\\\N", [], 1)]
     df = spark.createDataFrame(rows, schema)
     csv_tables.write_csv(df, f"{tmp_dir}/csv")
     back, rejected = csv_tables.read_csv(spark, f"{tmp_dir}/csv", _parse_datatype_string(schema))
@@ -57,3 +59,43 @@ def test_stream_ingest_keeps_earliest_item_and_survives_restart(spark, tmp_dir):
     assert got == {"a": ("p1", 9, 11), "b": ("p1", 0, 20)}
     again = run_ingest(spark, src, table, ckpt, glob="*.parquet", recursive=True)
     assert again.count() == 2
+    # A new checkpoint that sees only later items keeps the stored ones and adds the new track.
+    write([item("a", "p3", 0, 9, 12), item("c", "p3", 1, 9, 30)], "../later/part1")
+    out = run_ingest(spark, f"{tmp_dir}/later", table, f"{tmp_dir}/ckpt2", glob="*.parquet", recursive=True)
+    got = {r["track_id"]: (r["playlist_id"], r["position"], r["popularity"]) for r in out.collect()}
+    assert got == {"a": ("p1", 9, 11), "b": ("p1", 0, 20), "c": ("p3", 1, 30)}
+
+
+def playlist_rows(spark, n_playlists, tracks):
+    from chartlake.schemas import PLAYLIST_TRACKS
+
+    rows = [{"playlist_id": f"p{p}", "position": i, "fetched_at": dt.datetime(2019, 1, 1 + p), "track": {"id": f"t{p}-{t}", "name": t}}
+            for p in range(n_playlists) for i, t in enumerate(tracks)]
+    names = spark.createDataFrame([(f"p{p}", f"List {p}", dt.datetime(2019, 1, 1)) for p in range(n_playlists)],
+                                  "id string, name string, fetched_at timestamp_ntz")
+    return spark.createDataFrame(rows, PLAYLIST_TRACKS), names
+
+
+def test_second_ingest_adds_new_tracks_of_known_playlists(spark, tmp_dir):
+    ingest_playlists(spark, *playlist_rows(spark, 3, "ab"), f"{tmp_dir}/t", n_batches=2)
+    table = ingest_playlists(spark, *playlist_rows(spark, 3, "abc"), f"{tmp_dir}/t", n_batches=2)
+    assert {r["id"] for r in table.read().collect()} == {f"t{p}-{t}" for p in range(3) for t in "abc"}
+
+
+def test_stopped_ingest_resumes_after_its_last_playlist(spark, tmp_dir, monkeypatch):
+    upsert, applied = KeyedTable.upsert, []
+
+    def stopping(self, incoming, order=None, meta=None):
+        if len(applied) == 1:
+            applied.append(None)
+            raise RuntimeError("stopped")
+        upsert(self, incoming, order, meta)
+        applied.append(meta["playlist_id"])
+
+    monkeypatch.setattr(KeyedTable, "upsert", stopping)
+    items, names = playlist_rows(spark, 3, "ab")
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest_playlists(spark, items, names, f"{tmp_dir}/t", n_batches=3)
+    table = ingest_playlists(spark, items, names, f"{tmp_dir}/t", n_batches=3)
+    assert applied == ["p0", None, "p1", "p2"]
+    assert table.read().count() == 6
