@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from chartlake.functions import columns as fn
 from chartlake.operators import catalog as cat
@@ -96,6 +96,22 @@ def playlist_catalog(spark: SparkSession, root: str) -> DataFrame:
     return cat.playlist_catalog(Tables(spark, root).category_playlists)
 
 
+def weekly_trending_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The ten tracks that most playlists added in each week, and the change from the week before.
+
+    A week begins on Monday; a playlist counts once for a track and week."""
+    added = F.to_date("added_at")
+    items = Tables(spark, root).playlist_tracks.where(F.col("track.id").isNotNull() & F.col("added_at").isNotNull())
+    items = items.select(F.date_sub(added, F.weekday(added)).alias("week"), F.col("track.id").alias("track_id"), "playlist_id")
+    weeks = items.distinct().groupBy("week", "track_id").agg(F.count("playlist_id").alias("n_playlists"))
+    # A track has one row per week, so its window stays small however many playlists hold it.
+    track = Window.partitionBy("track_id").orderBy("week")
+    before = F.when(F.lag("week").over(track) == F.date_sub("week", 7), F.lag("n_playlists").over(track)).otherwise(0)
+    weeks = weeks.withColumn("change", F.col("n_playlists") - before)
+    ranked = top_k_per_group(weeks, ["week"], [F.col("n_playlists").desc(), F.col("track_id")], 10)
+    return ranked.select("week", "rank", "track_id", "n_playlists", "change")
+
+
 def build_track_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Whole catalogue job: one clean row per playable track, stored as a keyed table.
 
@@ -324,3 +340,15 @@ select id, replace(translate(regexp_replace(name, '[^\\x09-\\x0D\\x20-\\x7E]', '
 from (select *, row_number() over (partition by id order by fetched_at) as rn from playlists)
 where rn = 1
 """
+
+WEEKLY_TRENDING_SQL = """
+with weeks as (
+  select cast(date_trunc('week', added_at) as date) as week, track.id as track_id,
+         count(distinct playlist_id) as n_playlists
+  from playlist_tracks where track.id is not null and added_at is not null group by all),
+ranked as (
+  select *, row_number() over (partition by week order by n_playlists desc, track_id) as rank from weeks)
+select r.week, r.rank, r.track_id, r.n_playlists, r.n_playlists - coalesce(b.n_playlists, 0) as change
+from ranked r left join weeks b on b.track_id = r.track_id and b.week = r.week - interval 7 day
+where r.rank <= 10
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import PCA, VectorAssembler
+from pyspark.ml.feature import PCA, Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -91,9 +91,11 @@ def select_feature_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def linear_compress(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Scaled descriptors reduced to one fifth as many principal components."""
+    """Scaled descriptors reduced to one fifth as many principal components; a missing
+    descriptor counts as the mean of the others."""
     cols = list(feat.METADATA_FEATURES)
-    rows = descriptors(Tables(spark, root)).dropna(subset=cols)
+    rows = descriptors(Tables(spark, root)).select("id", *[F.col(c).cast("double").alias(c) for c in cols])
+    rows = Imputer(inputCols=cols, outputCols=cols).fit(rows).transform(rows)
     scaled = feat.fit_min_max(rows, cols).transform(rows)
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(scaled)
     k = max(1, len(cols) // 5)

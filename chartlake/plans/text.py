@@ -127,7 +127,7 @@ def attach_lyrics(spark: SparkSession, root: str) -> DataFrame:
     """Whole lyrics job: lyrics (or '-99') for every catalogue track with a descriptor.
 
     Writes the per-track lyrics table and a count of tracks per outcome (ineligible, no hit,
-    no page, found) beside it; returns the stored lyrics table.
+    no page, found) beside it; a page without lyrics counts as none. Returns the stored lyrics table.
     """
     t = Tables(spark, root)
     desc = cat.first_in_file_order(t.track_features, "id", "instrumentalness")
@@ -138,13 +138,13 @@ def attach_lyrics(spark: SparkSession, root: str) -> DataFrame:
     keys = ly.search_keys(t.playlist_tracks).join(eligible.select("track_id"), "track_id", "left_semi")
     chosen = ly.match_hits(keys, t.lyric_search_hits)
     pages = ly.page_lyrics(t.lyric_pages)
-    found = chosen.join(pages, "url", "left")
+    # Tracks without a hit stay out of the join, where they would all share one null key.
+    found = chosen.where(F.col("url").isNotNull()).join(pages, "url", "left")
     outcome = (tracks.join(found, "track_id", "left")
                .select("track_id",
                        F.when(~F.coalesce("eligible", F.lit(False)), F.lit("ineligible"))
                        .when(F.col("url").isNull(), F.lit("no hit"))
-                       .when(F.col("has_div").isNull(), F.lit("no page"))
-                       .when(~F.col("has_div"), F.lit("no lyrics"))
+                       .when(~F.coalesce("has_div", F.lit(False)), F.lit("no page"))
                        .otherwise(F.lit("found")).alias("outcome"),
                        F.coalesce("lyrics", F.lit(ly.NO_LYRICS)).alias("lyrics")))
     work = new_work_dir(spark, "attach_lyrics")

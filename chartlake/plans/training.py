@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from chartlake.operators import clips
 from chartlake.operators import features as feat
 from chartlake.operators import models as mdl
+from chartlake.operators.catalog import track_catalog
+from chartlake.operators.lyrics import NO_LYRICS
 from chartlake.plans import text as text_plans
 from chartlake.plans.catalog import track_details as track_details_query
 from chartlake.plans.modeling import descriptors, modelling_table
 from chartlake.session import new_work_dir
+from chartlake.sources.audio_files import load_waveforms
 from chartlake.sources.tables import Tables
 
 FEATURES = list(feat.METADATA_FEATURES) + list(feat.DERIVED_FEATURES)
@@ -112,7 +115,8 @@ def predict_popularity(spark: SparkSession, root: str, track_ids: list[str] | No
                        preset: int = 5) -> DataFrame:
     """For the given track ids (all catalogue tracks by default): predicted level, class
     probabilities and display details, from the saved and reloaded classifier (fitted on the
-    training rows; cross-validation is the training job's concern)."""
+    training rows; cross-validation is the training job's concern). A given id that is not in
+    the catalogue has level '-1' and zeros."""
     p = mdl.PRESETS[preset]
     train, _ = classification_rows(spark, root)
     folder = _run_folder(spark, p.task, preset)
@@ -120,15 +124,17 @@ def predict_popularity(spark: SparkSession, root: str, track_ids: list[str] | No
     model = PipelineModel.load(f"{folder}/model")
     rows = mdl.with_double_features(modelling_table(spark, root), FEATURES)
     if track_ids is not None:
-        wanted = spark.createDataFrame([(i,) for i in track_ids], "track_id string")
+        wanted = spark.createDataFrame([(i,) for i in track_ids], "track_id string").distinct()
         rows = rows.join(wanted, "track_id", "left_semi")
     scored = model.transform(rows).select("track_id", F.col("prediction").cast("int").alias("class"),
                                           vector_to_array("probability").alias("p"))
+    if track_ids is not None:
+        scored = wanted.join(scored, "track_id", "left")
     names = F.array(*[F.lit(n) for n in CLASS_NAMES])
     details = track_details_query(spark, root)
     return scored.join(details, "track_id", "left").select(
-        "track_id", F.element_at(names, F.col("class") + 1).alias("level"),
-        *[F.col("p")[i].alias(f"p_{n.lower()}") for i, n in enumerate(CLASS_NAMES)],
+        "track_id", F.when(F.col("class").isNull(), "-1").otherwise(F.element_at(names, F.col("class") + 1)).alias("level"),
+        *[F.coalesce(F.col("p")[i], F.lit(0.0)).alias(f"p_{n.lower()}") for i, n in enumerate(CLASS_NAMES)],
         "name", "artist_names", "preview_url")
 
 
@@ -169,3 +175,19 @@ def join_modalities(spark: SparkSession, root: str) -> DataFrame:
     matched = text_plans.match_lyrics(spark, root).where(F.col("url").isNotNull())
     text = matched.join(pages, "url").drop("url")
     return meta.join(audio, "track_id").join(text, "track_id")
+
+
+def modality_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue tracks per country, and how many of them have lyrics, a readable clip, a later
+    popularity reading, or all three: what a model of all of these could be trained on."""
+    t = Tables(spark, root)
+    tracks = track_catalog(t.category_playlists, t.playlists, t.playlist_tracks, t.track_features).select("id", "country")
+    lyrics = text_plans.attach_lyrics(spark, root).where(~F.col("lyrics").isin("", NO_LYRICS)).select(F.col("track_id").alias("id"))
+    files = t.clip_files.select("path", "length", "content").unionByName(t.preview_excerpts.select("path", "length", "content"))
+    clip_ids = load_waveforms(files, with_samples=False).where(F.col("error").isNull()).select(F.col("track_id").alias("id"))
+    for name, ids in (("lyrics", lyrics), ("clips", clip_ids), ("readings", t.popularity_readings.select("id"))):
+        tracks = tracks.join(ids.distinct().withColumn(name, F.lit(True)), "id", "left")
+    return tracks.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_tracks"),
+        *[F.count(name).alias(f"n_{name}") for name in ("lyrics", "clips", "readings")],
+        F.count_if(F.col("lyrics") & F.col("clips") & F.col("readings")).alias("n_complete"))

@@ -37,3 +37,10 @@ def test_pipeline_save_and_reload_scores_identically(spark, tmp_dir):
         .agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
     const = df.agg(F.avg(F.abs(F.col("label") - F.lit(df.agg(F.avg("label")).first()[0])))).first()[0]
     assert mae < const
+
+
+def test_prediction_for_an_unknown_track_has_defaults(spark, data_root):
+    from chartlake.plans.training import predict_popularity
+
+    row = predict_popularity(spark, f"{data_root}/sf0.001", ["unknown"]).first()
+    assert (row["track_id"], row["level"], row["p_low"], row["p_high"], row["name"]) == ("unknown", "-1", 0.0, 0.0, None)

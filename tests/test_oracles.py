@@ -23,7 +23,7 @@ def _norm(v):
     if isinstance(v, float):
         return f"{v:.9f}"
     if hasattr(v, "isoformat"):
-        return v.isoformat(sep=" ")
+        return str(pd.Timestamp(v))
     return str(v)
 
 
@@ -64,6 +64,7 @@ def duck(sf_dir):
     (catalog.popularity_class, catalog.POPULARITY_CLASS_SQL),
     (catalog.market_coverage, catalog.MARKET_COVERAGE_SQL),
     (catalog.artist_top_tracks, catalog.ARTIST_TOP_TRACKS_SQL),
+    (catalog.weekly_trending_tracks, catalog.WEEKLY_TRENDING_SQL),
     (catalog.clean_title, catalog.CLEAN_TITLE_SQL),
     (catalog.clean_playlist_name, catalog.CLEAN_PLAYLIST_NAME_SQL),
     (audio.scan_audio_files, audio.CLIP_LISTING_SQL),

@@ -91,3 +91,22 @@ def test_attach_lyrics(spark, tables):
         want[tid] = "-99" if text_ is None else text_
     got = {r["track_id"]: r["lyrics"] for r in text.attach_lyrics(spark, sf_dir).collect()}
     assert got == want
+
+
+def test_modality_coverage_counts_each_catalogue_track_once(spark, data_root):
+    from chartlake.plans import audio, catalog, text, training
+
+    root = f"{data_root}/sf0.001"
+    tracks = {r["id"]: r["country"] for r in catalog.build_track_catalog(spark, root).collect()}
+    lyrics = {r["track_id"] for r in text.attach_lyrics(spark, root).collect() if r["lyrics"] not in ("", "-99")}
+    read = lambda name: spark.read.parquet(f"{root}/{name}.parquet")
+    clips = {r["track_id"] for name in ("clip_files", "preview_excerpts")
+             for r in audio.af.load_waveforms(read(name), with_samples=False).where("error is null").collect()}
+    readings = {r["id"] for r in read("popularity_readings").collect()}
+    expected = {}
+    for track, country in tracks.items():
+        has = [track in lyrics, track in clips, track in readings]
+        own = expected.setdefault(country, [0] * 5)
+        for i, x in enumerate([True, *has, all(has)]):
+            own[i] += x
+    assert {r[0]: list(r[1:]) for r in training.modality_coverage(spark, root).collect()} == expected
