@@ -340,10 +340,10 @@ def group_similar_documents(docs: DataFrame, n_words: int = N_WORDS, percent: in
     return found.join(names, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def drop_similar_documents(docs: DataFrame) -> DataFrame:
+def drop_similar_documents(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group, the one with the smallest doc_id, with all its columns. Rows with a null
     id are kept; rows that share the id of a kept one are, too."""
-    groups = group_similar_documents(docs)
+    groups = group_similar_documents(docs, n_words, percent)
     extra = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_extra")).distinct(), "similar-extra")
     return docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
 

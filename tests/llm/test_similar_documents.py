@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from chartlake.llm import similar_documents
 from chartlake.llm.similar_documents import drop_similar_documents, group_similar_documents, parity_bits, possible_links
@@ -24,21 +25,22 @@ def texts_with_copies():
     return texts + texts[8:12]
 
 
-def shingles(text):
+def shingles(text, n=4):
     words = (text or "").lower().split()
-    return {tuple(words[i:i + 4]) for i in range(max(len(words) - 3, 1))} if words else set()
+    return {tuple(words[i:i + n]) for i in range(max(len(words) - n + 1, 1))} if words else set()
 
 
-def test_groups_match_brute_force(make_docs):
+@pytest.mark.parametrize("n_words, percent", [(4, 85), (5, 80)])
+def test_groups_match_brute_force(make_docs, n_words, percent):
     texts = texts_with_copies()
-    sets = [shingles(t) for t in texts]
+    sets = [shingles(t, n_words) for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]) and group[i] != group[j]:
+            if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    rows = {r["doc_id"]: r for r in group_similar_documents(make_docs(enumerate(texts))).collect()}
+    rows = {r["doc_id"]: r for r in group_similar_documents(make_docs(enumerate(texts)), n_words, percent).collect()}
     assert [rows[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
     assert [rows[i]["component_id"] for i in range(len(texts))] == group
 
@@ -72,5 +74,12 @@ def test_one_document_of_each_group_stays(make_docs):
     assert {r["doc_id"] for r in kept.collect()} == {1, 2, 4, None}
 
 
+def test_training_data_keep_no_copy_with_one_word_changed(make_docs):
+    words = [f"w{i}" for i in range(51)]
+    docs = make_docs([(1, " ".join(words)), (2, " ".join(words[:25] + ["other"] + words[26:]))])
+    assert {r["component_id"] for r in group_similar_documents(docs).collect()} == {1, 2}
+    assert [r["doc_id"] for r in drop_similar_documents(docs).collect()] == [1]
+
+
 def test_empty_table(make_docs):
     assert group_similar_documents(make_docs([])).count() == 0
