@@ -26,21 +26,24 @@ UNITS = ("mm cm m km in ft yd mi mg g kg lb oz ml l s sec min h hr hours minutes
          "km/h mph percent dollars euros cents usd eur meters metres miles feet inches grams kilograms pounds litres liters")
 
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
+#: A number with its decimal and thousands marks.
+NUMBERS = r"\p{N}[\p{L}\p{N}]*(?:[.,'\u2019\u00a0\u2009\u202f]\p{N}[\p{L}\p{N}]*)*+"
+#: A run of words with a capital letter after a word or comma, where no sentence begins. It includes the space before it.
+NAMES = r"(?<=[\p{Ll}\p{N},;:]) +\p{Lu}\p{Ll}[\p{L}\p{N}]*(?:(?: +|-)\p{Lu}\p{Ll}[\p{L}\p{N}]*)*+"
 
 
 def _words(text: Column) -> Column:
-    """Words of a text in lower case, without punctuation. Names begin with a mark: these are words with
-    a capital letter after a word or comma, where no sentence begins."""
-    marked = F.regexp_replace(text, r"([\p{Ll}\p{N},;:]) +(?=\p{Lu}\p{Ll})", "$1 " + NAME)
-    plain = F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}" + NAME + "]+", " ")
-    return F.split(F.trim(plain), " +")
+    """Words of a text in lower case, without punctuation. A number is one word, and so is a run of names,
+    which begins with a space."""
+    found = F.regexp_extract_all(text, F.lit(f"{NAMES}|{NUMBERS}|[\\p{{L}}\\p{{N}}]+"), F.lit(0))
+    return F.transform(found, lambda w: F.when(w.startswith(" "), F.regexp_replace(F.lower(w), "[ -]+", " ")).otherwise(F.lower(w)))
 
 
 def _template(words: Column) -> Column:
-    """Placeholders for the words that begin with a name's mark or a digit, or are units after a number."""
+    """Placeholders for names, numbers, and units after a number."""
     units = F.array(*(F.lit(u) for u in sorted({u for u in UNITS.split() if u.isalpha()})))
-    kind = lambda w: F.when(w.startswith(NAME), F.lit(NAME)).when(w < ":", F.when(w.rlike(r"^\p{N}"), F.lit(NUMBER)).otherwise(w))
-    # Words that sort before ":" begin with a mark or a digit of the common kind; few others need a look.
+    kind = lambda w: F.when(w.startswith(" "), F.lit(NAME)).when(w < ":", F.when(w.rlike(r"^\p{N}"), F.lit(NUMBER)).otherwise(w))
+    # Words that sort before ":" begin with a space or a digit of the common kind; few others need a look.
     unit = lambda w, i: (i > 0) & (F.get(words, i - 1) < ":") & F.get(words, i - 1).rlike(r"^\p{N}") & F.array_contains(units, w)
     return F.transform(words, lambda w, i: F.coalesce(kind(w), F.when(unit(w, i), F.lit(UNIT)).otherwise(w)))
 

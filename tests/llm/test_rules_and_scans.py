@@ -78,6 +78,14 @@ def test_values_must_correspond(spark, make_docs):
     assert {r["doc_id"] for r in found} == {2}
 
 
+def test_values_of_several_parts_are_one(spark, make_docs):
+    item = "A van left Paris with 3 boxes and reached Rome after 5 hours"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    changed = "A van left New York with 1,200 boxes and reached San Jose after 2.5 hours"
+    long = "1,2," * 30_000 + "3 a" + " Anna" * 30_000
+    assert [r["doc_id"] for r in find_benchmark_windows(make_docs([(1, changed), (2, long)]), benchmark).collect()] == [1]
+
+
 def test_credentials_are_masked(spark, make_docs):
     rng = random.Random(6)
     # Credentials, card numbers and addresses are made up for the test.
