@@ -1,9 +1,10 @@
 """Benchmark questions found in documents, also where their numbers, names or units were changed.
 
-Texts are reduced to templates: numbers, names and units become typed placeholders. Documents are cut
-into short blocks of template words, which are joined by hash with all places of the benchmark; around
-each hit, whole windows are compared. Any shared window holds a block, so none is missed. A match counts
-only if the replaced values correspond one to one.
+Texts are compared in two forms: as plain words, which finds exact copies, and as templates, in which
+numbers, names and units are typed placeholders. Documents are cut into short blocks, which are joined by
+hash with all places of the benchmark; around each hit, whole windows are compared. Any shared window holds
+a block, so none is missed. Items shorter than a window are looked up as a whole. Templates count only if
+the replaced values correspond one to one.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from chartlake.sources.tables import read_table
 
 BLOCK = 5
 WINDOW = 2 * BLOCK  # the shortest window that holds a whole block wherever it begins
-#: Of a window's words, at least so many must be literal; placeholders alone say little.
+#: Of a template's words, at least so many must be literal; placeholders alone say little.
 MIN_LITERAL = 5
 #: Places of the benchmark that are broadcast at once, each with 15 words; a larger one is searched in parts.
 PART_PLACES = 100_000
@@ -39,6 +40,11 @@ def _words(text: Column) -> Column:
     return F.transform(found, lambda w: F.when(w.startswith(" "), F.regexp_replace(F.lower(w), "[ -]+", " ")).otherwise(F.lower(w)))
 
 
+def _plain(words: Column) -> Column:
+    """The same words with names cut into single ones."""
+    return F.split(F.ltrim(F.replace(F.array_join(words, "\n"), F.lit(" "), F.lit("\n"))), "\n+")
+
+
 def _template(words: Column) -> Column:
     """Placeholders for names, numbers, and units after a number."""
     units = F.array(*(F.lit(u) for u in sorted({u for u in UNITS.split() if u.isalpha()})))
@@ -49,53 +55,70 @@ def _template(words: Column) -> Column:
 
 
 def _templates(df: DataFrame, key: str) -> DataFrame:
-    """key, words and template of each text with a window or more."""
+    """key, form, words and template of each text that has words: form 0 is the template, form 1 has the
+    plain words in both columns."""
     # Exploding an array of one keeps Spark from computing the value anew wherever it is used.
-    df = df.select(F.col(key).alias("key"), F.explode(F.array(_words(F.col("text")))).alias("words")).where(F.size("words") >= WINDOW)
-    return df.select("key", "words", F.explode(F.array(_template(F.col("words")))).alias("template"))
+    df = df.select(F.col(key).alias("key"), F.explode(F.array(_words(F.col("text")))).alias("words")).where(F.size("words") > 0)
+    df = df.select("key", "words", F.explode(F.array(_plain(F.col("words")))).alias("plain"))
+    forms = F.array(F.struct(F.lit(0).alias("form"), "words", _template(F.col("words")).alias("template")),
+                    F.struct(F.lit(1).alias("form"), F.col("plain").alias("words"), F.col("plain").alias("template")))
+    return df.select("key", F.inline(forms))
 
 
-def _block_hashes(step: int) -> Column:
-    """Hashes of the blocks that begin at every ``step``-th word."""
-    return F.transform(F.sequence(F.lit(1), F.size("template") - BLOCK + 1, F.lit(step)), lambda i: F.xxhash64(F.slice("template", i, BLOCK)))
+def _hashes(length: int, step: int, whole: bool = False) -> Column:
+    """at and hash of the stretches of ``length`` words that begin at every ``step``-th word. Hashes of
+    ``whole`` items differ from those of blocks."""
+    places = F.when(F.size("template") >= length, F.sequence(F.lit(0), F.size("template") - length, F.lit(step)))
+    hashed = lambda i: F.struct(i.alias("at"), F.xxhash64("form", F.lit(whole), F.slice("template", i + 1, length)).alias("hash"))
+    return F.coalesce(F.transform(places, hashed), F.array().cast("array<struct<at:int,hash:bigint>>"))
 
 
 def _agrees(shift: Column) -> Column:
     """Whether the window that begins ``shift`` words before the block is the same in both texts: its
-    templates are equal, with enough literal words, and the replaced values correspond one to one."""
-    begin, own = F.col("at") - shift, F.col("item_at") - shift
-    mine, theirs = F.slice("template", begin + 1, WINDOW), F.slice("item_template", own + 1, WINDOW)
+    templates are equal and either have no placeholders or enough literal words, and the replaced values
+    correspond one to one."""
+    begin, own, length = F.col("at") - shift, F.col("item_at") - shift, F.col("length")
+    mine, theirs = F.slice("template", begin + 1, length), F.slice("item_template", own + 1, length)
     is_slot = lambda t: t.isin(NAME, NUMBER, UNIT)
-    values = F.filter(F.arrays_zip(mine.alias("t"), F.slice("words", begin + 1, WINDOW).alias("a"), F.slice("item_words", own + 1, WINDOW).alias("b")),
+    values = F.filter(F.arrays_zip(mine.alias("t"), F.slice("words", begin + 1, length).alias("a"), F.slice("item_words", own + 1, length).alias("b")),
                       lambda x: is_slot(x["t"]))
     pairs = F.size(F.array_distinct(F.transform(values, lambda x: F.struct(x["a"], x["b"]))))
     one_to_one = (pairs == F.size(F.array_distinct(values["a"]))) & (pairs == F.size(F.array_distinct(values["b"])))
-    inside = (begin >= 0) & (own >= 0) & (begin + WINDOW <= F.size("template")) & (own + WINDOW <= F.size("item_template"))
-    return F.when(inside, F.when(mine == theirs, (F.size(values) <= WINDOW - MIN_LITERAL) & one_to_one))
+    inside = (begin >= 0) & (own >= 0) & (begin + length <= F.size("template")) & (own + length <= F.size("item_template"))
+    literal = (F.size(values) == 0) | (length - F.size(values) >= MIN_LITERAL)
+    return F.when(inside, F.when(mine == theirs, literal & one_to_one))
 
 
 def find_benchmark_windows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents (doc_id, text) hold windows of which benchmark items (item_id, text).
 
     Returns doc_id, item_id and n_windows, the number of pairs of places where a window of the document
-    agrees with one of the item. Texts of fewer than ``WINDOW`` words have no window and never match; nor
-    do null and empty ones. Rows with equal ids count together. Other columns are ignored."""
-    places = _templates(benchmark, "item_id").select(F.col("key").alias("item_id"), "words", "template", F.posexplode(_block_hashes(1)).alias("place", "hash"))
+    agrees with one of the item, as plain words or as templates, whichever are more. An item of fewer than
+    ``WINDOW`` words is one window, so one of a single word is found wherever that word stands. Null and
+    empty texts never match. Rows with equal ids count together. Other columns are ignored."""
+    items = stored(_templates(benchmark.select("item_id", "text"), "item_id").withColumn("length", F.least(F.size("template"), F.lit(WINDOW))), "benchmark-items")
+    short = F.col("length") < WINDOW
+    lengths = sorted(r["length"] for r in items.where(short).select("length").distinct().collect())  # fewer than WINDOW
+    whole = F.array(F.struct(F.lit(0).alias("at"), F.xxhash64("form", F.lit(True), "template").alias("hash")))
+    places = items.select(F.col("key").alias("item_id"), "words", "template", "length", F.inline(F.when(short, whole).otherwise(_hashes(BLOCK, 1))).alias("place", "hash"))
     # Each place keeps the words that windows around its block can reach.
     begin = F.greatest(F.col("place") - BLOCK + 1, F.lit(0))
     context = lambda c: F.slice(c, begin + 1, 3 * BLOCK - 1 - (BLOCK - 1 - (F.col("place") - begin))).alias(f"item_{c}")
-    places = stored(places.select("item_id", "hash", (F.col("place") - begin).alias("item_at"), context("words"), context("template"),
+    places = stored(places.select("item_id", "hash", "length", (F.col("place") - begin).alias("item_at"), context("words"), context("template"),
                                   F.xxhash64("item_id", "place").alias("spread")), "benchmark-places")
     n_parts = max(1, -(-places.count() // PART_PLACES))
-    blocks = _templates(docs.select("doc_id", "text"), "doc_id").select("key", "words", "template", F.posexplode(_block_hashes(BLOCK)).alias("block", "hash"))
+    stretches = F.concat(_hashes(BLOCK, BLOCK), *(_hashes(n, 1, whole=True) for n in lengths))
+    blocks = _templates(docs.select("doc_id", "text"), "doc_id").select("key", "form", "words", "template", F.inline(stretches))
     found = []
     for i in range(n_parts):
         part = places.where(F.pmod("spread", F.lit(n_parts)) == i).drop("spread")  # about PART_PLACES rows, however large the benchmark
-        hits = blocks.join(F.broadcast(part), "hash").withColumn("at", F.col("block") * BLOCK)
+        hits = blocks.join(F.broadcast(part), "hash")
         # A window belongs to the first block inside it, which begins at most BLOCK - 1 words later.
         agreeing = F.filter(F.sequence(F.lit(0), F.lit(BLOCK - 1)), lambda shift: F.coalesce(_agrees(shift), F.lit(False)))
-        found.append(hits.select(F.col("key").alias("doc_id"), "item_id", F.size(agreeing).alias("n")))
-    return (reduce(DataFrame.unionByName, found).where("n > 0").groupBy("doc_id", "item_id").agg(F.sum("n").alias("n_windows")))
+        found.append(hits.select(F.col("key").alias("doc_id"), "item_id", "form", F.size(agreeing).alias("n")))
+    counted = reduce(DataFrame.unionByName, found).where("n > 0").groupBy("doc_id", "item_id")
+    in_form = lambda form: F.sum(F.when(F.col("form") == form, F.col("n")).otherwise(0))
+    return counted.agg(F.greatest(in_form(0), in_form(1)).alias("n_windows"))
 
 
 def drop_benchmark_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

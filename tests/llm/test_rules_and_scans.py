@@ -78,6 +78,15 @@ def test_values_must_correspond(spark, make_docs):
     assert {r["doc_id"] for r in found} == {2}
 
 
+def test_short_items_and_lists_of_values_are_found(spark, make_docs):
+    items = ["What is the capital of France?", "In 12 17 19 23 29 31 37 41 43 47 53 59", "Who wrote it", "He met Anna, Boris, Clara, David, Emil, Frida, Georg, Hanna, Ivan, Julia"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = make_docs([(i, f"Some quiz: {t} Then more.") for i, t in enumerate(items)] +
+                     [(10, "We ask what is the capital of Spain today"), (11, "In 1 2 3 4 5 6 7 8 9 10 11 12"), (12, "who wrote that"), (13, "it")])
+    found = {(r["doc_id"], r["item_id"]) for r in find_benchmark_windows(docs, benchmark).collect()}
+    assert found == {(0, 0), (1, 1), (2, 2), (3, 3), (10, 0)}
+
+
 def test_values_of_several_parts_are_one(spark, make_docs):
     item = "A van left Paris with 3 boxes and reached Rome after 5 hours"
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
