@@ -1,8 +1,9 @@
 """Bringing equal windows of a corpus together in one task.
 
 A window is routed by the smallest hash among its short grams, so equal windows meet wherever they stand.
-Neighbouring windows mostly share that gram and travel as one segment. Segments are sent in compressed
-batches, a few per task and bucket.
+Neighbouring windows mostly share that gram and travel as one segment. Where a gram is part of very many
+segments, its windows are routed by the gram with half of its surroundings instead. Segments are sent in
+compressed batches, a few per task and bucket.
 """
 
 from __future__ import annotations
@@ -17,12 +18,15 @@ CHUNK_BYTES = 4 << 20
 BATCH_BYTES = 48 << 20
 #: Text per bucket; its segments are about three times as long.
 BUCKET_BYTES = 8 << 20
+#: Frequent grams are counted in at least one of so many documents.
+COUNTED = 16
 
 _U = np.uint64
 _PLACE_BITS = 24
 _BYTE_HASH = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.int64).astype(_U) | _U(1)
 _PLACE_HASH = np.random.default_rng(12).integers(1, 2**63, 256, dtype=np.int64).astype(_U) | _U(1)
 _CODEC = "zstd"
+_BASE = 0x9E3779B97F4A7C15
 
 #: key, row, document, first symbol, symbols
 _META = 5
@@ -46,9 +50,26 @@ def word_symbols(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarray,
     return data, begins, hashes, np.fromiter(map(len, words), np.int64, len(words))
 
 
-def _segments(hashes: np.ndarray, counts: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
+def _surroundings(hashes: np.ndarray, starts: np.ndarray, at: np.ndarray, window: int, gram: int) -> np.ndarray:
+    """Keys of the windows at ``starts`` from their gram at ``at`` and the symbols on one side of it.
+
+    Half of what a window has besides its gram always lies before the gram or after it, so equal windows get
+    equal keys."""
+    half = (window - gram) // 2
+    before = at - starts >= half
+    begin = np.where(before, at - half, at)
+    length = gram + np.where(before, half, window - gram - half)
+    # Differences of running sums, shifted back to the first power, depend on the symbols between them alone.
+    powers, inverse = (np.cumprod(np.concatenate([[_U(1)], np.full(len(hashes), b, _U)])) for b in (_BASE, pow(_BASE, -1, 2**64)))
+    sums = np.concatenate([[_U(0)], np.cumsum(hashes * powers[:-1])])
+    found = (sums[begin + length] - sums[begin]) * inverse[begin] + before.astype(_U)
+    found = (found ^ found >> _U(32)) * _U(0xD6E8FEB86659FD93)
+    return (found ^ found >> _U(29)) >> _U(_PLACE_BITS)
+
+
+def _segments(hashes: np.ndarray, counts: np.ndarray, window: int, gram: int, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
     """First and last window, key, and whether the key's gram occurs again inside, of each segment.
-    ``gram`` is a power of two."""
+    ``gram`` is a power of two; ``frequent`` are keys to be replaced by finer ones."""
     ends = np.repeat(np.cumsum(counts), counts)
     starts = np.flatnonzero(np.arange(len(hashes)) + window <= ends)
     if not len(starts):
@@ -60,18 +81,46 @@ def _segments(hashes: np.ndarray, counts: np.ndarray, window: int, gram: int) ->
         step *= 2
     low = _U((1 << _PLACE_BITS) - 1)
     g = (g * _U(0xD6E8FEB86659FD93)) & ~low | np.arange(len(g), dtype=_U) & low
+    grams = g >> _U(_PLACE_BITS)
     wide, step = window - gram + 1, 1
     while 2 * step <= wide:
         g = np.minimum(g[:-step], g[step:])
         step *= 2
     g = np.minimum(g[:len(g) - (wide - step)], g[wide - step:])[starts]
     key = g >> _U(_PLACE_BITS)
+    often = np.flatnonzero(np.isin(key, frequent)) if len(frequent) else ()
+    if len(often):
+        own = starts[often]
+        at = own + ((g[often] & low).astype(np.int64) - own) % (1 << _PLACE_BITS)
+        # Where place numbers begin anew inside a window, the first of equal grams need not have the lowest.
+        for i in np.flatnonzero(own >> _PLACE_BITS != own + wide - 1 >> _PLACE_BITS).tolist():
+            at[i] = own[i] + np.argmax(grams[own[i]:own[i] + wide] == key[often[i]])
+        key[often] = _surroundings(hashes, own, at, window, gram)
     new = np.concatenate([[True], (key[1:] != key[:-1]) | (starts[1:] != starts[:-1] + 1)])
     first = np.flatnonzero(new)
     last = np.concatenate([first[1:], [len(starts)]]) - 1
     return starts[first], starts[last], key[first].astype(np.int64), g[first] != g[last]
 
 
+def _frequent_grams(rows: DataFrame, window: int, gram: int, symbols: Callable, share: int, most: int) -> np.ndarray:
+    """Keys whose segments have more than ``most`` symbols, estimated from one in ``share`` documents. Only the
+    routing depends on them."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = np.cumsum(batch.column("n").to_numpy()) // CHUNK_BYTES
+            for own in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(size)) + 1):
+                if len(own):
+                    _, _, hashes, counts = symbols(batch.column("data").slice(own[0], len(own)).to_pylist())
+                    first, last, key, _ = _segments(hashes, counts, window, gram, np.zeros(0, _U))
+                    keys, of = np.unique(key, return_inverse=True)
+                    sizes = np.bincount(of, last - first + window, len(keys)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(sizes)], ["key", "size"])
+
+    counted = rows.where(F.pmod("row", F.lit(share)) == 0).mapInArrow(count, "key long, size long").groupBy("key").agg(F.sum("size").alias("size"))
+    # At most a few for each bucket.
+    return np.array([r["key"] for r in counted.where(F.col("size") * share > most).select("key").collect()], np.int64).astype(_U)
+
+
 def match_windows(docs: DataFrame, window: int, gram: int, symbols: Callable,
                   match: Callable[[list[bytes], np.ndarray], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]],
                   finer: int = 1) -> DataFrame:
@@ -107,7 +156,7 @@ def match_windows(docs: DataFrame, window: int, gram: int, symbols: Callable,
                 if not len(own):
                     continue
                 data, begins, hashes, counts = symbols(batch.column("data").slice(own[0], len(own)).to_pylist())
-                first, last, key, again = _segments(hashes, counts, window, gram)
+                first, last, key, again = _segments(hashes, counts, window, gram, frequent)
                 text_of = np.searchsorted(np.cumsum(counts), first, side="right")
                 base = (np.cumsum(counts) - counts)[text_of]
                 texts = [data[a:b] for a, b in zip(begins[first].tolist(), begins[last + window].tolist())]
@@ -140,6 +189,7 @@ def match_windows(docs: DataFrame, window: int, gram: int, symbols: Callable,
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in spans], ["row", "begin", "end"])
 
     rows = docs.select("row", F.coalesce("doc_id", F.lit(-2**63)).alias("doc_id"), "data", F.octet_length("data").cast("long").alias("n"))
+    frequent = _frequent_grams(rows, window, gram, symbols, min(COUNTED, 1 + total // BUCKET_BYTES), BUCKET_BYTES // finer)
     sent = rows.mapInArrow(cut, "bucket long, meta binary, texts binary, n_bytes long, n long")
     return sent.repartition(n_buckets, "bucket").mapInArrow(compare, "row long, begin long, end long")
 

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from chartlake.llm import windows
@@ -58,6 +59,28 @@ def test_earlier_passages_match_brute_force(make_docs, monkeypatch, bucket):
         assert (rows[i]["kept"], rows[i]["n_words"], rows[i]["n_removed"]) == (" ".join(kept), len(w), len(covered))
 
 
+def test_a_frequent_gram_is_parted_by_its_surroundings():
+    rng = np.random.default_rng(5)
+    around = lambda n: rng.integers(0, 256, n, np.uint8).tobytes()
+    none = np.zeros(0, np.uint64)
+    # The gram with the smallest hash of a long text is the key of every window that holds it.
+    long = around(300_000)
+    first, last, keys, _ = windows._segments(*windows.byte_symbols([long])[2:], 200, 32, none)
+    phrase = long[last[keys.argmin()]:first[keys.argmin()] + 200]
+    texts = [around(168) + phrase + around(168) for _ in range(300)]
+    texts += [around(9) + texts[0][100:300] + around(5), around(3) + texts[1][20:220], texts[2][168:368] + around(7)]
+    _, _, hashes, counts = windows.byte_symbols(texts)
+    _, _, keys, _ = windows._segments(hashes, counts, 200, 32, none)
+    found, times = np.unique(keys, return_counts=True)
+    frequent = found[times > 50].astype(np.uint64)
+    first, last, parted, _ = windows._segments(hashes, counts, 200, 32, frequent)
+    assert len(frequent) and np.unique(parted, return_counts=True)[1].max() < 10
+    key_at = {int(s): int(k) for a, b, k in zip(first, last, parted) for s in range(a, b + 1)}
+    begin = np.cumsum(counts) - counts
+    for copy, at, original, place in ((300, 9, 0, 100), (301, 3, 1, 20), (302, 0, 2, 168)):
+        assert key_at[begin[copy] + at] == key_at[begin[original] + place]
+
+
 def test_empty_tables(make_docs):
     assert remove_repeated_bytes(make_docs([])).count() == 0
     assert remove_earlier_passages(make_docs([])).count() == 0
