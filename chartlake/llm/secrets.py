@@ -71,14 +71,14 @@ def label_findings(described: DataFrame) -> DataFrame:
 
 
 def fit_forest(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> PipelineModel | None:
-    """A forest on findings with ``FEATURES`` and label; None if they don't show both labels. Of more than
-    ``max_labelled`` distinct findings, about that many are drawn by a hash of their values."""
+    """A forest on findings with ``FEATURES`` and label; None if they don't show both labels. Of each
+    label, up to about half of ``max_labelled`` distinct findings are drawn by a hash of their values."""
     labelled = stored(labelled.select("value", *FEATURES, "label").dropDuplicates(["value", "label"]), "secrets-labelled")
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(counts) < 2:
         return None
-    share = min(1.0, max_labelled / sum(counts.values()))
-    sample = labelled.where(F.pmod(F.xxhash64("value"), F.lit(1_000_000)) < int(1_000_000 * share))
+    below = {label: int(2**62 * min(1.0, max_labelled / 2 / n)) for label, n in counts.items()}
+    sample = labelled.where(F.pmod(F.xxhash64("value"), F.lit(2**62)) < F.when(F.col("label") == 1, below[1.0]).otherwise(below[0.0]))
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, featureSubsetStrategy="sqrt", seed=7)
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(sample)
 
@@ -87,7 +87,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     """Credentials in ``docs`` (doc_id, text): doc_id, at, value and probability.
 
     ``labelled`` are findings with FEATURES and label; without them, findings of undoubted form are used.
-    Where only one label is known, every candidate that follows a keyword is returned. Null and empty
+    Where only one label is known, every candidate that follows a keyword is returned. Values of a published
+    form always are. Null and empty
     texts have no findings; repeated rows repeat theirs. Other columns are ignored."""
     docs = docs.select("doc_id", "text")
     described = stored(describe_candidates(stored(find_candidates(docs), "secrets-candidates"), docs), "secrets-described")
@@ -96,7 +97,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
         scored = described.withColumn("secret_probability", F.col("keyword_before"))
     else:
         scored = model.transform(described).withColumn("secret_probability", vector_to_array("probability")[1])
-    return scored.where(F.col("secret_probability") >= MIN_PROBABILITY).select("doc_id", "at", "value", F.col("secret_probability").alias("probability"))
+    scored = scored.withColumn("probability", F.when(F.col("value").rlike(KNOWN_FORMS), 1.0).otherwise(F.col("secret_probability")))
+    return scored.where(F.col("probability") >= MIN_PROBABILITY).select("doc_id", "at", "value", "probability")
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:

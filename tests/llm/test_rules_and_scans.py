@@ -3,7 +3,7 @@ from collections import Counter
 
 from chartlake.llm.quality import count_repeated_words, keep_good_documents, measure_text
 from chartlake.llm.ratings import fit_ratings, grade_documents
-from chartlake.llm.secrets import MASK, mask_secrets
+from chartlake.llm.secrets import FEATURES, MASK, find_secrets, fit_forest, mask_secrets
 from chartlake.llm.templates import drop_benchmark_documents, find_benchmark_windows
 
 WORDS = "river stone cloud ember willow harbor meadow lantern copper thistle orchard velvet canyon pepper marble saddle".split()
@@ -108,3 +108,16 @@ def test_credentials_are_masked(spark, make_docs):
     assert all(rows[i] == t.replace(secret[i], MASK) for i, t in texts[:40])
     assert all(rows[i] == t for i, t in texts[40:])
     assert mask_secrets(make_docs([])).count() == 0
+
+
+def test_rare_credentials_are_learnt(spark):
+    # Findings are made up for the test.
+    rows = [(f"{label}-{i}", *[float(label)] * len(FEATURES), float(label)) for label, n in ((0, 3000), (1, 8)) for i in range(n)]
+    labelled = spark.createDataFrame(rows, ["value", *FEATURES, "label"])
+    model = fit_forest(labelled, max_labelled=20)
+    assert {r["prediction"] for r in model.transform(labelled.where("label = 1")).collect()} == {1.0}
+
+
+def test_known_forms_are_always_found(make_docs):
+    key = "AKIA" + "X7" * 8  # made up for the test
+    assert [r["value"] for r in find_secrets(make_docs([(1, f"we saw {key} there")])).collect()] == [key]
