@@ -121,3 +121,18 @@ def test_rare_credentials_are_learnt(spark):
 def test_known_forms_are_always_found(make_docs):
     key = "AKIA" + "X7" * 8  # made up for the test
     assert [r["value"] for r in find_secrets(make_docs([(1, f"we saw {key} there")])).collect()] == [key]
+
+
+def test_assigned_values_of_any_form_are_masked(make_docs):
+    rng = random.Random(9)
+    # Passwords, tokens and card numbers are made up for the test.
+    token = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    secrets = ["hunter2!", "correct horse  battery", "x$~y!zz", "Pa\\\\Ess", "river"]
+    texts = [(i, f'{prose(rng, 8)} token = "{token()}" {prose(rng, 8)}') for i in range(20)]
+    texts += [(100 + i, f"{prose(rng, 8)} {rng.randrange(10**15, 10**16)} ok") for i in range(20)]
+    texts += [(200 + i, f'The river  was wide. password = "{s}" and more') for i, s in enumerate(secrets)] + [(300, "a\nDB_PASSWORD='s!x', user"), (301, "xoxb-abcdefghij")]
+    docs = make_docs(texts)
+    rows = {r["doc_id"]: r["text"] for r in mask_secrets(docs).collect()}
+    assert [rows[200 + i] for i in range(len(secrets))] == [f'The river  was wide. password = "{MASK}" and more'] * len(secrets)
+    assert rows[300] == f"a\nDB_PASSWORD='{MASK}', user" and rows[301] == MASK
+    assert {(r["at"], r["value"]) for r in find_secrets(docs).where("doc_id = 201").collect()} == {(6, "correct horse  battery")}
