@@ -355,7 +355,7 @@ def _number(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return df.withColumn("_idx", F.row_number().over(Window.orderBy(*order)) - 1)
 
 
-def complete_linkage(nodes: DataFrame, dist: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
+def complete_linkage(nodes: DataFrame, dist: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Complete-linkage merge tree.
 
     ``nodes(node)`` are the leaves; ``dist(a, b, d)`` holds distances below 1 (both orders or
@@ -382,9 +382,7 @@ def complete_linkage(nodes: DataFrame, dist: DataFrame, max_rounds: int = 10_000
     sizes = cut_lineage(leaves.select("id", F.lit(1).cast("bigint").alias("size")))
     merges = spark.createDataFrame([], "id bigint, left bigint, right bigint, distance double, size bigint")
     next_id = n
-    for _ in range(max_rounds):
-        if pairs.isEmpty():
-            break
+    while not pairs.isEmpty():
         nn = pairs.groupBy("a").agg(F.min_by(F.struct("b", "d"), F.struct("d", "b")).alias("nn")) \
             .select("a", F.col("nn.b").alias("nb"), F.col("nn.d").alias("nd"))
         back = nn.select(F.col("a").alias("nb"), F.col("nb").alias("a"))
