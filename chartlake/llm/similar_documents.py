@@ -301,13 +301,8 @@ def connect(links: DataFrame) -> DataFrame:
         before = now
 
 
-def group_similar_documents(docs: DataFrame, n_words: int = N_WORDS, percent: int = PERCENT) -> DataFrame:
-    """Group documents that are linked, directly or through others.
-
-    ``docs`` has doc_id and text; other columns are ignored. Documents are linked when 100 * intersection >=
-    ``percent`` * union of their sets of distinct ``n_words``-grams. Returns doc_id, n_shingles and
-    component_id, the smallest doc_id of the group. Null, empty and blank texts have an empty set and stay
-    alone; so does a null id unless its text has links. Repeated rows are in one group."""
+def _components(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """row, doc_id, n_shingles and component (equal within a group, null for an empty set) of each row."""
     texts = keyed_texts(docs)
     described = stored(_describe(texts, n_words), "similar-described")
     total = described.agg(F.sum(F.size("members"))).first()[0] or 0
@@ -334,18 +329,33 @@ def group_similar_documents(docs: DataFrame, n_words: int = N_WORDS, percent: in
     if not more.isEmpty():
         groups = stored(connect(links.unionByName(more)), "similar-groups")
 
-    found = described.join(groups, "node", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("component"))
-    found = stored(found, "similar-found")
+    found = described.join(groups, "node", "left").select("row", "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("component"))
+    return stored(found, "similar-found")
+
+
+def group_similar_documents(docs: DataFrame, n_words: int = N_WORDS, percent: int = PERCENT) -> DataFrame:
+    """Group documents that are linked, directly or through others.
+
+    ``docs`` has doc_id and text; other columns are ignored. Documents are linked when 100 * intersection >=
+    ``percent`` * union of their sets of distinct ``n_words``-grams. Returns doc_id, n_shingles and
+    component_id, the smallest doc_id of the group. Null, empty and blank texts have an empty set and stay
+    alone; so does a null id unless its text has links. Repeated rows are in one group."""
+    found = _components(docs, n_words, percent)
     names = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return found.join(names, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_similar_documents(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group, the one with the smallest doc_id, with all its columns. Rows with a null
-    id are kept; rows that share the id of a kept one are, too."""
-    groups = group_similar_documents(docs, n_words, percent)
-    extra = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_extra")).distinct(), "similar-extra")
-    return docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
+    """One row of each group, the one with the smallest doc_id, with all its columns. A null id comes last.
+    Null, empty and blank texts all stay."""
+    found = _components(docs, n_words, percent).where("component is not null")
+    kept = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row"))["row"].alias("kept"))
+    extra = stored(found.join(kept, "component").where("row != kept").select(F.col("row").alias("_row")).distinct(), "similar-extra")
+    repeated = stored(found.join(kept, "component").where("row = kept").groupBy(F.col("row").alias("_row")).count().where("count > 1").select("_row"), "similar-repeated")
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(extra, "_row", "left_anti")
+    if not repeated.isEmpty():
+        rows = rows.join(repeated, "_row", "left_anti").unionByName(rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return rows.select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -74,6 +74,12 @@ def test_one_document_of_each_group_stays(make_docs):
     assert {r["doc_id"] for r in kept.collect()} == {1, 2, 4, None}
 
 
+def test_repeated_and_null_ids_leave_one_row_of_each_group(make_docs):
+    docs = make_docs([(1, "a b c d e"), (1, "a b c d e"), (2, "A b c d e"), (2, "x y z"), (None, "q r s"), (None, "q r s"), (None, "Q r s")])
+    kept = sorted((r["doc_id"] or 0, r["text"].lower()) for r in drop_similar_documents(docs).collect())
+    assert kept == [(0, "q r s"), (1, "a b c d e"), (2, "x y z")]
+
+
 def test_training_data_keep_no_copy_with_one_word_changed(make_docs):
     words = [f"w{i}" for i in range(51)]
     docs = make_docs([(1, " ".join(words)), (2, " ".join(words[:25] + ["other"] + words[26:]))])
