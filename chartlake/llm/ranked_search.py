@@ -201,8 +201,8 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 20) -> DataFrame:
         order = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
         found.append(best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
                      .join(F.broadcast(ids), "item").select("item_id", "rank", "doc_id", "score"))
-    nothing = docs.sparkSession.range(0).select("id", F.lit(0).alias("rank"), F.col("id").alias("doc_id"), F.col("id").alias("score"))
-    return reduce(DataFrame.union, found) if found else items.join(nothing, F.lit(False)).select("item_id", "rank", "doc_id", "score")
+    nothing = items.where(F.lit(False)).select("item_id", F.lit(0).alias("rank"), *(F.lit(0).cast("long").alias(c) for c in ("doc_id", "score")))
+    return reduce(DataFrame.union, found, nothing)
 
 
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:

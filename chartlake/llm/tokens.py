@@ -12,7 +12,28 @@ from collections.abc import Iterable, Sequence
 
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 2_000_000
+#: Words in each of the cache's two halves, about 200 bytes each.
+CACHED_WORDS = 500_000
+
+#: The vocabulary spells a word by its UTF-8 bytes, one character each: the byte's own, or one from 256 on for those
+#: without a visible sign.
+_SPELLING = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+#: Letters up to here are composed and change to lower case one by one.
+_LAST_LATIN = "\u024f"
+#: A run of these at the end of a word is a piece of its own.
+_MARKS = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+
+
+def _spelling(word: bytes) -> str | None:
+    """How the vocabulary spells a word of Latin letters; null for other words, which need the whole tokenizer."""
+    if word.isalpha():
+        return word.decode()
+    text = word.decode()
+    if text.isalpha() and max(text) <= _LAST_LATIN:
+        text = text.lower()
+        if text.isalpha() and max(text) <= _LAST_LATIN:
+            return text.encode().decode("latin-1").translate(_SPELLING)
+    return None
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -32,6 +53,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[str | None]) -> Iterable[bytes]:
         """Ids of each text as bytes, without an end id; a null text counts as empty."""
@@ -49,25 +71,39 @@ class WordEncoder:
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
-            self._learn({w for w in words if w not in known}, words)
+            known = self._learn({w for w in words if w not in known}, words)
         return b"".join([known[w] for w in words])
 
-    def _learn(self, new: set[bytes], words: Sequence[bytes]) -> None:
-        """Add ``new`` words to the cache; when it is full, start it again from ``words``."""
+    def _learn(self, new: set[bytes], words: Sequence[bytes]) -> dict[bytes, bytes]:
+        """Add ``new`` words to the cache and return it. When it is full, it becomes the older half, from which words
+        in use come back, and a new one starts from ``words``."""
         known = self.known
-        if len(known) + 2 * len(new) > CACHED_WORDS:
-            known.clear()
-            new = set(words)
-        # A full stop or comma after an ASCII letter is a piece of its own at a word's end.
-        stems = {w: w[:-1] for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
-        plain = [w for w in {b".", b","}.union(stems.get(w, w) for w in new) if w not in known]
-        # Normalising and splitting leave a word of lower-case ASCII letters as it is.
-        pieces = self.model.tokenize
-        known.update((w, self._pack([t.id for t in pieces(w.decode())])) for w in plain if w.isalpha())
-        other = [w for w in plain if not w.isalpha()]
+        if len(known) + 2 * len(new) > CACHED_WORDS and known:
+            self.older, self.known = known, {}
+            known, new = self.known, set(words)
+        older = self.older
+        known.update((w, older[w]) for w in new if w in older)
+        new = {w for w in new if w not in known}
+        pieces, other, marked = self.model.tokenize, [], []
+
+        def spell(word: bytes) -> bool:
+            spelling = _spelling(word)
+            if spelling is not None:
+                known[word] = self._pack([t.id for t in pieces(spelling)])
+            return spelling is not None
+
+        for w in new:
+            stem = w.rstrip(_MARKS)
+            if stem != w and stem and stem.decode().lower()[-1].isalnum():
+                marked.append((w, stem, w[len(stem):]))
+                w = stem
+            if w not in known and not spell(w):
+                other.append(w)
+        other += {marks for _, _, marks in marked if marks not in known}
         found = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
         known.update((w, self._pack(e.ids)) for w, e in zip(other, found))
-        known.update((w, known[stem] + known[w[-1:]]) for w, stem in stems.items())
+        known.update((w, known[stem] + known[marks]) for w, stem, marks in marked)
+        return known
 
 
 def word_encoder(path: str) -> WordEncoder:

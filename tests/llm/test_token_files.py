@@ -1,8 +1,10 @@
+import random
 import zlib
 
 import numpy as np
 import pytest
 
+from chartlake.llm import tokens
 from chartlake.llm.id_codec import decode_ids, encode_ids
 from chartlake.llm.token_files import read_token_files, write_token_files
 from chartlake.llm.tokens import vocabulary_path, word_encoder
@@ -46,3 +48,13 @@ def test_files_hold_every_document(spark, make_docs, tmp_dir):
 def test_files_of_an_empty_table(spark, make_docs, tmp_dir):
     write_token_files(make_docs([]), f"{tmp_dir}/t")
     assert read_token_files(spark, f"{tmp_dir}/t").count() == 0
+
+
+def test_words_with_marks_and_other_letters_are_encoded_like_the_whole_text(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 50)
+    encoder = tokens.WordEncoder(vocabulary_path())
+    rng = random.Random(8)
+    signs = [chr(c) for c in (*range(33, 0x250), 0x301, 0x3A3, 0x1E9E)]
+    texts = [" ".join("".join(rng.choices(signs, k=rng.randrange(1, 6))) + rng.choice(["", ".", "!!", "'s", "'-"]) for _ in range(30)) for _ in range(300)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
