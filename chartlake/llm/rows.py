@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def map_texts(docs: DataFrame, function: Callable[[Sequence[str | None]], Sequence[Sequence]], fields: str,
@@ -27,3 +27,9 @@ def map_texts(docs: DataFrame, function: Callable[[Sequence[str | None]], Sequen
             yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array(v, t) for v, t in zip(values, types))], ["row", *names])
 
     return source.mapInArrow(run, schema)
+
+
+def wrapped(docs: DataFrame, **columns: Column | str) -> DataFrame:
+    """``document``, a struct of all of the input's columns, beside the named ones; so their names can't clash with
+    those of a join. ``select("document.*")`` gives the input back."""
+    return docs.select(F.struct("*").alias("document"), *((F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()))

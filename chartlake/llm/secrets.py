@@ -13,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from chartlake.llm.rows import wrapped
 from chartlake.llm.tables import documents, stored
 
 MIN_LENGTH = 16
@@ -128,16 +129,15 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with each found credential replaced by ``MASK`` in its text; other columns stay. Long ones with a
     digit are replaced wherever they stand, others where they are assigned, as they may be common words."""
-    found = stored(find_secrets(docs).groupBy("doc_id").agg(F.collect_set("value").alias("_values")), "secrets-found")
+    found = stored(find_secrets(docs).groupBy("doc_id").agg(F.collect_set("value").alias("values")), "secrets-found")
     # Longer values go first, so that none is cut by a shorter one inside it.
-    longest_first = F.array_sort("_values", lambda a, b: F.length(b) - F.length(a))
+    longest_first = F.array_sort("values", lambda a, b: F.length(b) - F.length(a))
     everywhere = lambda value: (F.length(value) >= MIN_LENGTH) & value.rlike("[0-9]") | value.rlike(KNOWN_FORMS)
     literal = lambda value: F.concat(F.lit(f"({ASSIGNMENT}[\"'`]?)\\Q"), F.replace(value, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E(?![A-Za-z0-9])"))
-    masked = F.aggregate(longest_first, F.col("text"), lambda text, value: F.when(everywhere(value), F.replace(text, value, F.lit(MASK))).otherwise(
+    masked = F.aggregate(longest_first, F.col("document.text"), lambda text, value: F.when(everywhere(value), F.replace(text, value, F.lit(MASK))).otherwise(
         F.regexp_replace(text, literal(value), F.lit(f"$1{MASK}"))))
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-    joined = docs.join(found.withColumnRenamed("doc_id", "_doc_id"), same, "left")
-    return joined.select(*(F.coalesce(masked, "text").alias("text") if c == "text" else F.col(c) for c in docs.columns))
+    joined = wrapped(docs, own="doc_id").join(found, F.col("own").eqNullSafe(F.col("doc_id")), "left")
+    return joined.select(F.col("document").withField("text", F.coalesce(masked, "document.text")).alias("document")).select("document.*")
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from chartlake.llm.rows import wrapped
 from chartlake.llm.tables import documents, stored
 from chartlake.llm.windows import keyed_texts, word_symbols
 
@@ -350,12 +351,13 @@ def drop_similar_documents(docs: DataFrame, n_words: int = 5, percent: int = 80)
     Null, empty and blank texts all stay."""
     found = _components(docs, n_words, percent).where("component is not null")
     kept = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row"))["row"].alias("kept"))
-    extra = stored(found.join(kept, "component").where("row != kept").select(F.col("row").alias("_row")).distinct(), "similar-extra")
-    repeated = stored(found.join(kept, "component").where("row = kept").groupBy(F.col("row").alias("_row")).count().where("count > 1").select("_row"), "similar-repeated")
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(extra, "_row", "left_anti")
+    marked = found.join(kept, "component")
+    extra = stored(marked.where("row != kept").select("row").distinct(), "similar-extra")
+    repeated = stored(marked.where("row = kept").groupBy("row").count().where("count > 1").select("row"), "similar-repeated")
+    rows = wrapped(docs, row=F.xxhash64("doc_id", "text")).join(extra, "row", "left_anti")
     if not repeated.isEmpty():
-        rows = rows.join(repeated, "_row", "left_anti").unionByName(rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
-    return rows.select(*docs.columns)
+        rows = rows.join(repeated, "row", "left_anti").unionByName(rows.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+    return rows.select("document.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from chartlake.llm.rows import wrapped
 from chartlake.llm.tables import documents, stored
 from chartlake.sources.tables import read_table
 
@@ -20,6 +21,9 @@ BLOCK = 5
 WINDOW = 2 * BLOCK  # the shortest window that holds a whole block wherever it begins
 #: Of a template's words, at least so many must be literal; placeholders alone say little.
 MIN_LITERAL = 5
+#: Items of fewer words must be a whole line or sentence.
+MIN_INSIDE = 3
+SENTENCE_ENDS = r"[.!?]+(?=\s|$)|\n+"
 #: Places of the benchmark that are broadcast at once, each with 15 words; a larger one is searched in parts.
 PART_PLACES = 100_000
 
@@ -94,8 +98,12 @@ def find_benchmark_windows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id and n_windows, the number of pairs of places where a window of the document
     agrees with one of the item, as plain words or as templates, whichever are more. An item of fewer than
-    ``WINDOW`` words is one window, so one of a single word is found wherever that word stands. Null and
-    empty texts never match. Rows with equal ids count together. Other columns are ignored."""
+    ``WINDOW`` words is one window. One of fewer than ``MIN_INSIDE`` words must be a whole line or sentence. Null and
+    empty texts never match, so an empty table on either side gives no rows. Rows with equal ids count together. Other
+    columns are ignored."""
+    n_words = F.size(F.filter(_plain(_words(F.col("text"))), lambda w: w != ""))
+    brief = benchmark.where((n_words > 0) & (n_words < MIN_INSIDE)).select("item_id", _plain(_words(F.col("text"))).alias("words"))
+    benchmark = benchmark.where(n_words >= MIN_INSIDE)
     items = stored(_templates(benchmark.select("item_id", "text"), "item_id").withColumn("length", F.least(F.size("template"), F.lit(WINDOW))), "benchmark-items")
     short = F.col("length") < WINDOW
     lengths = sorted(r["length"] for r in items.where(short).select("length").distinct().collect())  # fewer than WINDOW
@@ -116,6 +124,9 @@ def find_benchmark_windows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         # A window belongs to the first block inside it, which begins at most BLOCK - 1 words later.
         agreeing = F.filter(F.sequence(F.lit(0), F.lit(BLOCK - 1)), lambda shift: F.coalesce(_agrees(shift), F.lit(False)))
         found.append(hits.select(F.col("key").alias("doc_id"), "item_id", "form", F.size(agreeing).alias("n")))
+    if not brief.isEmpty():
+        sentences = docs.select("doc_id", F.explode(F.split("text", SENTENCE_ENDS)).alias("text")).select("doc_id", _plain(_words(F.col("text"))).alias("words"))
+        found.append(sentences.where(F.size("words") < MIN_INSIDE).join(brief, "words").select("doc_id", "item_id", F.lit(1).alias("form"), F.lit(1).alias("n")))
     counted = reduce(DataFrame.unionByName, found).where("n > 0").groupBy("doc_id", "item_id")
     in_form = lambda form: F.sum(F.when(F.col("form") == form, F.col("n")).otherwise(0))
     return counted.agg(F.greatest(in_form(0), in_form(1)).alias("n_windows"))
@@ -124,7 +135,7 @@ def find_benchmark_windows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_benchmark_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any window of the benchmark, with all their columns."""
     found = stored(find_benchmark_windows(docs, benchmark).select("doc_id").distinct(), "benchmark-documents")
-    return docs.join(found.withColumnRenamed("doc_id", "_found"), F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")
+    return wrapped(docs, own="doc_id").join(found, F.col("own").eqNullSafe(F.col("doc_id")), "left_anti").select("document.*")
 
 
 def benchmark_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -46,7 +46,10 @@ def word_symbols(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarray,
     begins = np.concatenate([[0], np.flatnonzero(raw == 32) + 1])
     lengths = np.diff(begins)
     inside = np.arange(len(raw)) - np.repeat(begins[:-1], lengths)
-    hashes = np.add.reduceat(_BYTE_HASH[raw] * _PLACE_HASH[inside & 255], begins[:-1]) if len(raw) else np.zeros(0, _U)
+    place = _PLACE_HASH[inside & 255]
+    if lengths.max(initial=0) > 256:
+        place = place ^ (inside >> 8).astype(_U) * _U(0x9E3779B97F4A7C16)
+    hashes = np.add.reduceat(_BYTE_HASH[raw] * place, begins[:-1]) if len(raw) else np.zeros(0, _U)
     return data, begins, hashes, np.fromiter(map(len, words), np.int64, len(words))
 
 

@@ -136,3 +136,10 @@ def test_assigned_values_of_any_form_are_masked(make_docs):
     assert [rows[200 + i] for i in range(len(secrets))] == [f'The river  was wide. password = "{MASK}" and more'] * len(secrets)
     assert rows[300] == f"a\nDB_PASSWORD='{MASK}', user" and rows[301] == MASK
     assert {(r["at"], r["value"]) for r in find_secrets(docs).where("doc_id = 201").collect()} == {(6, "correct horse  battery")}
+
+
+def test_brief_items_match_whole_sentences_only(spark, make_docs):
+    items = spark.createDataFrame([(1, "yes"), (2, "Is it?")], "item_id long, text string")
+    docs = make_docs([(1, "yes we can go there today"), (2, "Can we? Yes. We go."), (3, "no\nIS IT\nno"), (4, "is it so then"), (5, None)])
+    found = find_benchmark_windows(docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["n_windows"]) for r in found) == [(2, 1, 1), (3, 2, 1)]

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from chartlake.llm import similar_documents
-from chartlake.llm.similar_documents import drop_similar_documents, group_similar_documents, parity_bits, possible_links
+from chartlake.llm.similar_documents import drop_similar_documents, group_similar_documents, parity_bits, possible_links, shingle_sets
 
 
 def texts_with_copies():
@@ -89,3 +89,10 @@ def test_training_data_keep_no_copy_with_one_word_changed(make_docs):
 
 def test_empty_table(make_docs):
     assert group_similar_documents(make_docs([])).count() == 0
+
+
+def test_long_words_that_differ_only_in_the_order_of_far_letters_have_other_sets():
+    word = "a" + "x" * 255 + "b" + "x" * 300
+    swapped = "b" + "x" * 255 + "a" + "x" * 300
+    hashes, _ = shingle_sets([f"{w} c d e".encode() for w in (word, swapped)], 4)
+    assert hashes[0] != hashes[1]
