@@ -86,11 +86,12 @@ def mean_syllables(spark: SparkSession, root: str) -> DataFrame:
     return s.select("url", "lang", tx.mean_syllables(F.col("kept")).alias("mean_syllables_word"))
 
 
-def page_text_features(spark: SparkSession, root: str) -> DataFrame:
-    """The six text features of every lyric page (unstored)."""
+def page_text_features(spark: SparkSession, root: str, urls: DataFrame | None = None) -> DataFrame:
+    """The six text features of every lyric page, or of those in ``urls`` (unstored)."""
     t = Tables(spark, root)
     lists = tx.stop_word_lists(t.stop_words)
-    return tx.text_features(ly.page_lyrics(t.lyric_pages), "url", "lyrics", lists)
+    pages = t.lyric_pages if urls is None else t.lyric_pages.join(urls.select("url").distinct(), "url", "left_semi")
+    return tx.text_features(ly.page_lyrics(pages), "url", "lyrics", lists)
 
 
 def text_features(spark: SparkSession, root: str) -> DataFrame:

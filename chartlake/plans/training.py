@@ -16,8 +16,8 @@ from chartlake.operators.lyrics import NO_LYRICS
 from chartlake.plans import text as text_plans
 from chartlake.plans.catalog import track_details as track_details_query
 from chartlake.plans.modeling import descriptors, modelling_table
-from chartlake.session import new_work_dir
-from chartlake.sources.audio_files import load_waveforms
+from chartlake.session import new_work_dir, stored
+from chartlake.sources.audio_files import load_waveforms, scan_audio_files
 from chartlake.sources.tables import Tables
 
 FEATURES = list(feat.METADATA_FEATURES) + list(feat.DERIVED_FEATURES)
@@ -167,14 +167,24 @@ def autoencoder_compress(spark: SparkSession, root: str, epochs: int = 20, seed:
     return mdl.encode(vec, model, "track_id", "x")
 
 
-def join_modalities(spark: SparkSession, root: str) -> DataFrame:
-    """Track metadata, audio descriptors and lyric statistics inner-joined on track id."""
+def joined_modalities(spark: SparkSession, root: str, clips_table: str) -> DataFrame:
+    """Metadata, audio descriptors and lyric statistics of the tracks that have all three. Clips and pages of other
+    tracks are left out before they are described; of several readable clips, the first by path counts."""
     meta = modelling_table(spark, root)
-    audio = clips.describe_clips(Tables(spark, root).clip_files).drop("path", "sample_rate")
-    pages = text_plans.page_text_features(spark, root)
     matched = text_plans.match_lyrics(spark, root).where(F.col("url").isNotNull())
-    text = matched.join(pages, "url").drop("url")
-    return meta.join(audio, "track_id").join(text, "track_id")
+    files = getattr(Tables(spark, root), clips_table)
+    clip_ids = scan_audio_files(files).select("track_id").distinct()
+    tracks = stored(matched.join(clip_ids, "track_id", "left_semi").join(meta, "track_id"), "joined-tracks")
+    wanted = scan_audio_files(files).join(tracks, "track_id", "left_semi").select("path")
+    described = clips.describe_clips(files.join(wanted, "path", "left_semi")).drop("sample_rate")
+    first = described.groupBy("track_id").agg(F.min_by(F.struct(*[c for c in described.columns if c not in ("path", "track_id")]), "path").alias("clip"))
+    pages = text_plans.page_text_features(spark, root, tracks)
+    return tracks.join(first.select("track_id", "clip.*"), "track_id").join(pages, "url").drop("url")
+
+
+def join_modalities(spark: SparkSession, root: str) -> DataFrame:
+    """Track metadata, audio descriptors and lyric statistics inner-joined on track id."""
+    return joined_modalities(spark, root, "clip_files")
 
 
 def modality_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -61,6 +61,14 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/chartlake/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back, so that later steps neither
+    compute it again nor depend on an executor."""
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores) before
     CPU-heavy row-local work. A few small files give a few scan tasks however much work each
