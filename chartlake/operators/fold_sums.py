@@ -24,8 +24,11 @@ def feature_matrix(column: pa.ListArray, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
 
 
-def _add_up(parts: DataFrame, fields: str) -> DataFrame:
-    """Sum arrays that share a key (fold, i); each task holds the sums of its own keys only."""
+SUM_FIELDS = "fold int, i int, v array<double>"
+
+
+def add_up(parts: DataFrame) -> DataFrame:
+    """Sum the arrays ``v`` that share a key (fold, i); each task holds the sums of its own keys only."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
@@ -34,7 +37,7 @@ def _add_up(parts: DataFrame, fields: str) -> DataFrame:
                 sums[fold, i] = sums[fold, i] + own if (fold, i) in sums else own
         yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in sums], pa.int32()), pa.array([k[1] for k in sums], pa.int32()), pa.array(list(sums.values()), pa.list_(pa.float64()))], ["fold", "i", "v"])
 
-    return parts.repartition("fold", "i").mapInArrow(run, fields)
+    return parts.repartition("fold", "i").mapInArrow(run, SUM_FIELDS)
 
 
 @dataclass(frozen=True)
@@ -150,10 +153,9 @@ def sum_folds(rows: DataFrame, width: int, n_folds: int = 5) -> FoldSums:
             total += [some.sum(axis=0), x.sum(axis=0), (x * x).sum(axis=0)]
         yield pa.RecordBatch.from_arrays([pa.array([0] * 3, pa.int32()), pa.array(range(3), pa.int32()), pa.array(list(total), pa.list_(pa.float64()))], ["fold", "i", "v"])
 
-    fields = "fold int, i int, v array<double>"
     rows = rows.where(F.col("label").isNotNull()).select("fold", "features", F.col("label").cast("double").alias("label"))
     total = np.zeros((3, width))
-    for r in _add_up(rows.mapInArrow(moments, fields), fields).collect():
+    for r in add_up(rows.mapInArrow(moments, SUM_FIELDS)).collect():
         total[r["i"]] = r["v"]
     n = np.maximum(1, total[0])
     centre = total[1] / n
@@ -174,6 +176,6 @@ def sum_folds(rows: DataFrame, width: int, n_folds: int = 5) -> FoldSums:
             yield pa.RecordBatch.from_arrays([pa.array([f] * len(sums[f]), pa.int32()), pa.array(range(len(sums[f])), pa.int32()), pa.array(list(sums[f]), pa.list_(pa.float64()))], ["fold", "i", "v"])
 
     sums = np.zeros((n_folds, 2 * width + 2, 2 * width + 2))
-    for r in _add_up(rows.mapInArrow(products, fields), fields).toLocalIterator():
+    for r in add_up(rows.mapInArrow(products, SUM_FIELDS)).toLocalIterator():
         sums[r["fold"], r["i"]] = r["v"]
     return FoldSums(width, centre, scale, sums)

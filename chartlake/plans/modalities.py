@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from chartlake.operators import features as feat
 from chartlake.operators.audio import SCALAR_FEATURES
 from chartlake.operators.clips import ALL_FAMILIES
-from chartlake.operators.fold_sums import RidgeModel, feature_matrix, sum_folds
+from chartlake.operators.fold_sums import SUM_FIELDS, RidgeModel, add_up, feature_matrix, sum_folds
+from chartlake.operators.networks import Autoencoder, Fit, fit_autoencoders
 from chartlake.plans.training import joined_modalities
 from chartlake.session import new_work_dir, stored
 from chartlake.sources.tables import Tables
@@ -26,6 +27,11 @@ WIDTH = sum(map(len, GROUPS.values()))
 MIXES = [("metadata",), ("audio",), ("semantic",), ("metadata", "audio"), ("semantic", "metadata"), ("semantic", "audio"), ("semantic", "metadata", "audio")]
 
 
+#: Numbers in a code per level: a quarter, a fifth and a seventh of the features.
+LEVELS = {"small": WIDTH // 4, "auto": WIDTH // 5, "high": WIDTH // 7}
+HIDDEN = 100
+
+
 def rated_features(spark: SparkSession, root: str) -> DataFrame:
     """track_id, popularity (the later reading), fold, label and features (metadata, audio and lyrics in one array) of
     all tracks that have everything."""
@@ -85,3 +91,87 @@ def compare_modalities(spark: SparkSession, root: str) -> DataFrame:
                                                  ["mix", "track_id", "n_features", "popularity", "prediction"])
 
     return rows.mapInArrow(score, "mix string, track_id string, n_features int, popularity int, prediction double")
+
+
+def _scales(rows: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Smallest and largest values, and means scaled to [0, 1], of all features without each fold in turn."""
+    values = rows.select("fold", F.posexplode("features").alias("i", "x")).where(F.abs("x") < float("inf"))
+    found = values.groupBy("fold", "i").agg(F.min("x"), F.max("x"), F.sum("x"), F.count("x")).toPandas().to_numpy(dtype=float)
+    out = {}
+    for left_out in range(FOLDS):
+        low, high, total, n = np.full(WIDTH, np.inf), np.full(WIDTH, -np.inf), np.zeros(WIDTH), np.zeros(WIDTH)
+        own = found[found[:, 0] != left_out]
+        i = own[:, 1].astype(int)
+        np.minimum.at(low, i, own[:, 2])
+        np.maximum.at(high, i, own[:, 3])
+        np.add.at(total, i, own[:, 4])
+        np.add.at(n, i, own[:, 5])
+        low, high = np.where(n > 0, low, 0), np.where(n > 0, high, 0)
+        span = np.where(high > low, high - low, 1)
+        out[left_out] = low, high, np.where(n > 0, (total / np.maximum(1, n) - low) / span, 0)
+    return out
+
+
+def _save_networks(spark: SparkSession, networks: dict[str, Autoencoder], path: str) -> dict[str, Autoencoder]:
+    """Write networks, one row each, and return them as read back."""
+    rows = [(name, list(map(int, n.sizes)), n.low.tolist(), n.high.tolist(), n.mean.tolist(), n.flat().tolist()) for name, n in networks.items()]
+    spark.createDataFrame(rows, "name string, sizes array<int>, low array<double>, high array<double>, mean array<double>, weights array<double>").write.parquet(path)
+    return {r["name"]: Autoencoder(np.array(r["low"]), np.array(r["high"]), np.array(r["mean"]), r["sizes"]).with_flat(np.array(r["weights"])) for r in spark.read.parquet(path).collect()}
+
+
+def compare_compressions(spark: SparkSession, root: str) -> DataFrame:
+    """Whole compression job: all features squeezed into codes at three levels, and popularity predicted from the codes.
+
+    For each of five folds, scaling, compression and regressor are fitted on the others; the next fold only decides when
+    the compression's training stops. Returns level, n_codes, n_tracks, the error of the rebuilt features and of predicted
+    popularity, and the same errors when means stand for both. Models, the error of each epoch, and the codes are written to the job's folder."""
+    rows = rated_features(spark, root)
+    scales = _scales(rows)
+    fits = {}
+    for level, n_codes in LEVELS.items():
+        for fold in range(FOLDS):
+            validate = (fold + 1) % FOLDS
+            network = Autoencoder(*scales[fold], sizes=[WIDTH, HIDDEN, n_codes, HIDDEN, WIDTH]).start(seed=fold)
+            fits[f"{level} {fold}"] = Fit(network, [f for f in range(FOLDS) if f not in (fold, validate)], validate)
+    work = new_work_dir(spark, "compare_compressions")
+    networks = _save_networks(spark, fit_autoencoders(rows, fits), f"{work}/compression")
+    history = [(*name.split(), epoch, metric, value) for name, f in fits.items() for epoch, pair in enumerate(f.history) for metric, value in zip(("loss", "val_loss"), pair)]
+    spark.createDataFrame([(run, int(fold), *rest) for run, fold, *rest in history], "run string, fold int, epoch int, metric string, value double").write.parquet(f"{work}/history")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = feature_matrix(batch["features"], WIDTH)
+            for name, network in networks.items():
+                level, left_out = name.split()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([level] * len(x), pa.string()), pa.array([int(left_out)] * len(x), pa.int32()), batch["track_id"], batch["fold"], batch["label"], pa.array(list(network.codes(x)), pa.list_(pa.float64()))],
+                    ["level", "left_out", "track_id", "fold", "label", "features"])
+
+    coded = rows.mapInArrow(encode, "level string, left_out int, track_id string, fold int, label double, features array<double>")
+    coded.write.partitionBy("level", "left_out").parquet(f"{work}/codes")
+    codes, models = spark.read.parquet(f"{work}/codes"), []
+    for level, n_codes in LEVELS.items():
+        for fold in range(FOLDS):
+            sums = sum_folds(codes.where((F.col("level") == level) & (F.col("left_out") == fold)), n_codes, FOLDS)
+            models.append((f"{level} {fold}", fold, sums.fit([f for f in range(FOLDS) if f != fold], range(n_codes))[0]))
+    save_models(spark, models, f"{work}/regressors")
+    regressors = load_models(spark, f"{work}/regressors")
+    mean = rows.agg(F.avg("label")).first()[0]
+
+    def errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(LEVELS), 5))
+        for batch in batches:
+            folds, label, x = batch["fold"].to_numpy(), batch["label"].to_numpy(), feature_matrix(batch["features"], WIDTH)
+            for i, level in enumerate(LEVELS):
+                for fold in np.unique(folds):
+                    network, own, y = networks[f"{level} {fold}"], x[folds == fold], label[folds == fold]
+                    scaled = network.scaled(own)
+                    predicted = np.clip(regressors[f"{level} {fold}", fold].predict(network.codes(own)), 0, 100)
+                    sums[i] += [len(own), ((network.rebuild(own) - scaled)**2).sum(), ((network.mean - scaled)**2).sum(), np.abs(predicted - y).sum(), np.abs(mean - y).sum()]
+        yield pa.RecordBatch.from_arrays([pa.array([0] * len(sums), pa.int32()), pa.array(range(len(sums)), pa.int32()), pa.array(list(sums), pa.list_(pa.float64()))], ["fold", "i", "v"])
+
+    total = F.col("v")
+    names = F.array(*map(F.lit, LEVELS))
+    return add_up(rows.mapInArrow(errors, SUM_FIELDS)).where(total[0] > 0).select(
+        F.get(names, F.col("i")).alias("level"), F.get(F.array(*map(F.lit, LEVELS.values())), F.col("i")).alias("n_codes"), total[0].cast("long").alias("n_tracks"),
+        (total[1] / total[0] / WIDTH).alias("rebuild_mse"), (total[2] / total[0] / WIDTH).alias("mean_mse"), (total[3] / total[0]).alias("mae"), (total[4] / total[0]).alias("mean_mae"))

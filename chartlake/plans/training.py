@@ -8,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from chartlake.functions import columns as fn
 from chartlake.operators import clips
 from chartlake.operators import features as feat
 from chartlake.operators import models as mdl
@@ -20,7 +21,8 @@ from chartlake.session import new_work_dir, stored
 from chartlake.sources.audio_files import load_waveforms, scan_audio_files
 from chartlake.sources.tables import Tables
 
-FEATURES = list(feat.METADATA_FEATURES) + list(feat.DERIVED_FEATURES)
+#: The numeric columns of the training table.
+FEATURES = [*feat.DERIVED_FEATURES, "danceability", "energy", "instrumentalness", "tempo"]
 CLASS_NAMES = ("Low", "Medium", "High")
 
 
@@ -29,10 +31,17 @@ def _run_folder(spark: SparkSession, task: str, preset: int, compress: str = "no
     return f"{new_work_dir(spark, 'models')}/{prefix}_{compress}/model_{preset}"
 
 
+def rated_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The modelling table with each track's later popularity reading and its class; tracks without one are left out."""
+    readings = Tables(spark, root).popularity_readings.select(F.col("id").alias("track_id"), "popularity")
+    rows = modelling_table(spark, root).drop("popularity", "class").join(readings, "track_id")
+    return mdl.with_double_features(rows.withColumn("class", fn.popularity_class("popularity")), FEATURES)
+
+
 def regression_rows(spark: SparkSession, root: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """``(train, holdout)`` with ``label`` = popularity scaled by the training rows' range and
     ``fold`` (5 shuffled folds) on training rows."""
-    rows = mdl.with_double_features(modelling_table(spark, root).where(F.col("popularity").isNotNull()), FEATURES)
+    rows = rated_tracks(spark, root)
     rows = rows.withColumn("test", feat.holdout_flag("track_id", 0.10, seed)).cache()
     train = rows.where(~F.col("test"))
     scale = feat.fit_min_max(train, ["popularity"])
@@ -46,7 +55,7 @@ def regression_rows(spark: SparkSession, root: str, seed: int = 42) -> tuple[Dat
 def classification_rows(spark: SparkSession, root: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """``(train, holdout)`` with ``label`` = popularity class, balanced class ``weight`` and
     stratified ``fold`` on training rows."""
-    rows = mdl.with_double_features(modelling_table(spark, root).where(F.col("class") >= 0), FEATURES)
+    rows = rated_tracks(spark, root)
     rows = rows.withColumn("test", feat.holdout_flag("track_id", 0.10, seed)).withColumn(
         "label", F.col("class").cast("double")).cache()
     train = feat.class_weights(rows.where(~F.col("test")), "class", 3).drop("onehot")
@@ -63,7 +72,7 @@ def run_preset(spark: SparkSession, root: str, preset: int, seed: int = 42) -> t
     return run, reloaded
 
 
-def train_popularity_regressor(spark: SparkSession, root: str, preset: int = 1) -> DataFrame:
+def train_popularity_regressor(spark: SparkSession, root: str, preset: int = 3) -> DataFrame:
     """Whole regression job; holdout predictions of the saved and reloaded pipeline."""
     p = mdl.PRESETS[preset]
     train, holdout = regression_rows(spark, root)
@@ -85,9 +94,9 @@ def cross_validate(spark: SparkSession, root: str, preset: int = 1) -> DataFrame
     """One preset over five folds: per-fold validation metrics, then the holdout scores and
     the cross-validation time as fold -1."""
     run, _ = run_preset(spark, root, preset)
-    extra = [(-1, k, float(v)) for k, v in run.summary.items()
+    extra = [(-1, 0, k, float(v)) for k, v in run.summary.items()
              if isinstance(v, (int, float)) and k not in ("preset", "folds")]
-    summary = spark.createDataFrame(extra, "fold int, metric string, value double")
+    summary = spark.createDataFrame(extra, "fold int, epoch int, metric string, value double")
     return (run.history.unionByName(summary)
             .select(F.lit(preset).alias("preset"), F.lit(run.summary["task"]).alias("task"), "*"))
 
