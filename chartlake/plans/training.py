@@ -19,7 +19,8 @@ from chartlake.plans.catalog import track_details as track_details_query
 from chartlake.plans.modeling import descriptors, modelling_table
 from chartlake.session import new_work_dir, stored
 from chartlake.sources.audio_files import load_waveforms, scan_audio_files
-from chartlake.sources.tables import Tables
+from chartlake.sources.tables import Tables, table_path
+from chartlake.streaming.predictions import run_predictions
 
 #: The numeric columns of the training table.
 FEATURES = [*feat.DERIVED_FEATURES, "danceability", "energy", "instrumentalness", "tempo"]
@@ -147,6 +148,33 @@ def predict_popularity(spark: SparkSession, root: str, track_ids: list[str] | No
         "name", "artist_names", "preview_url")
 
 
+def level_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """track_id, level and probabilities (of Low, Medium and High, to three decimals). Of levels that are equal to four
+    decimals, the first counts."""
+    scored = model.transform(rows).select("track_id", vector_to_array("probability").alias("p"))
+    rounded = F.transform("p", lambda x: F.round(x, 4))
+    names = F.array(*[F.lit(n) for n in CLASS_NAMES])
+    return scored.select("track_id", F.element_at(names, F.array_position(rounded, F.array_max(rounded)).cast("int")).alias("level"),
+                         F.transform("p", lambda x: F.round(x, 3)).alias("probabilities"))
+
+
+def stream_predictions(spark: SparkSession, root: str, preset: int = 5, files_per_batch: int | None = None) -> DataFrame:
+    """Level, class probabilities and display details of every track, answered as its playlist items arrive.
+
+    The classifier is fitted and saved before the stream starts, and loaded from its folder; the tracks' features are stored
+    then too. Tracks that it cannot score have level '-1' and zeros."""
+    t = Tables(spark, root)
+    train, _ = classification_rows(spark, root)
+    work = new_work_dir(spark, "stream_predictions")
+    mdl.pipeline(FEATURES, mdl.PRESETS[preset]).fit(train).write().save(f"{work}/model")
+    model = PipelineModel.load(f"{work}/model")
+    features = stored(mdl.with_double_features(modelling_table(spark, root), FEATURES).select("track_id", *FEATURES), "stored-features")
+    folder, name = table_path(root, "playlist_tracks").rsplit("/", 1)
+    table = run_predictions(spark, folder, f"{work}/table", f"{work}/checkpoint", lambda ids: level_scores(model, features.join(ids, "track_id", "left_semi")),
+                            t.artist_profiles, glob=name, files_per_batch=files_per_batch)
+    return table.select("track_id", "level", "probabilities", "name", "artist_names", "preview_url")
+
+
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Fit a pipeline on the descriptors (valence from the other descriptors), save it under a
     run folder, reload it and score every track with both: the two predictions must agree."""
