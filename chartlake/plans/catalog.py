@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from chartlake.functions import columns as fn
 from chartlake.operators import catalog as cat
 from chartlake.operators import enrich
+from chartlake.operators.features import fit_min_max
+from chartlake.operators.neighbours import nearest_neighbours
 from chartlake.operators.ranking import top_k_per_group
 from chartlake.session import new_work_dir
 from chartlake.sources.keyed_table import KeyedTable
@@ -73,6 +75,16 @@ def track_details(spark: SparkSession, root: str) -> DataFrame:
     return enrich.track_details(t.playlist_tracks, t.artist_profiles)
 
 
+SOUND = ("danceability", "energy", "loudness", "speechiness", "acousticness", "instrumentalness", "liveness", "valence", "tempo")
+
+
+def similar_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The ten tracks that sound most like each one, by nine descriptors scaled to [0, 1]. Tracks that lack one are left out."""
+    rows = cat.first_in_file_order(Tables(spark, root).track_features, "id", *SOUND).dropna()
+    scaled = fit_min_max(rows, SOUND).transform(rows)
+    return nearest_neighbours(scaled.select("id", F.array(*SOUND).alias("v"))).withColumnRenamed("id", "track_id")
+
+
 def flatten_albums(spark: SparkSession, root: str) -> DataFrame:
     """Album record per track with the album's first artist id."""
     return cat.flatten_albums(Tables(spark, root).playlist_tracks)
