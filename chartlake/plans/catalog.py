@@ -165,7 +165,7 @@ def market_coverage(spark: SparkSession, root: str) -> DataFrame:
     first = cat.first_item_per_track(Tables(spark, root).playlist_tracks,
                                      markets=F.col("track.available_markets"),
                                      popularity=F.col("track.popularity"))
-    per_market = first.select(F.explode(F.array_distinct("markets")).alias("market"), "popularity")
+    per_market = first.select(F.explode(F.array_distinct("markets")).alias("market"), "popularity").where("market is not null")
     return (per_market.groupBy("market")
             .agg(F.count(F.lit(1)).alias("n_tracks"),
                  F.avg("popularity").alias("mean_popularity")))

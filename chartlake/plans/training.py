@@ -195,12 +195,13 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def autoencoder_compress(spark: SparkSession, root: str, epochs: int = 20, seed: int = 42) -> DataFrame:
     """Scaled modelling features compressed by a dense autoencoder to a fifth of their width
     (one code column per unit), trained across partitions."""
-    rows = mdl.with_double_features(modelling_table(spark, root), FEATURES).fillna(0.0, subset=FEATURES)
-    scaled = feat.fit_min_max(rows, FEATURES).transform(rows, FEATURES)
-    vec = VectorAssembler(inputCols=FEATURES, outputCol="_v").transform(scaled) \
+    columns = [*feat.METADATA_FEATURES, *feat.DERIVED_FEATURES]
+    rows = mdl.with_double_features(modelling_table(spark, root), columns).fillna(0.0, subset=columns)
+    scaled = feat.fit_min_max(rows, columns).transform(rows, columns)
+    vec = VectorAssembler(inputCols=columns, outputCol="_v").transform(scaled) \
         .select("track_id", vector_to_array("_v").alias("x"))
-    n_code = max(1, len(FEATURES) // 5)
-    model, _ = mdl.fit_autoencoder(vec, "x", len(FEATURES), n_code, epochs=epochs, seed=seed)
+    n_code = max(1, len(columns) // 5)
+    model, _ = mdl.fit_autoencoder(vec, "x", len(columns), n_code, epochs=epochs, seed=seed)
     return mdl.encode(vec, model, "track_id", "x")
 
 
