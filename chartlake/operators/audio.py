@@ -12,6 +12,8 @@ the periodic Hann window; the zero-crossing rate pads by repeating the edge samp
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 N_FFT = 2048
@@ -122,6 +124,7 @@ def mel_to_hz(m: np.ndarray) -> np.ndarray:
     return np.where(m >= min_log_mel, min_log_hz * np.exp(logstep * (m - min_log_mel)), f_sp * m)
 
 
+@lru_cache(maxsize=8)
 def mel_filterbank(sr: int, n_mels: int = N_MELS, n_fft: int = N_FFT) -> np.ndarray:
     """``(n_mels, bins)`` triangular filters equally spaced in mel from 0 to sr/2, each scaled
     to unit area (Slaney normalisation)."""
@@ -161,31 +164,48 @@ def mfcc_frames(mel: np.ndarray) -> np.ndarray:
 
 # --- chroma, tonnetz, contrast ---------------------------------------------------------------------
 
+@lru_cache(maxsize=8)
+def cqt_kernels(sr: int, hop: int, fmin: float, n_bins: int, bins_per_octave: int) -> list[tuple[int, int, np.ndarray]]:
+    """Per octave: its number of tones, the samples that its longest kernel reaches before a frame's centre, and all
+    its kernels cut into pieces of ``hop`` samples, as ``(hop, pieces * 2 * tones)`` real and imaginary parts. Tones above the
+    Nyquist frequency have empty kernels."""
+    q = 1.0 / (2.0 ** (1.0 / bins_per_octave) - 1.0)
+    octaves = []
+    for first in range(0, n_bins, bins_per_octave):
+        freqs = fmin * 2.0 ** (np.arange(first, min(first + bins_per_octave, n_bins)) / bins_per_octave)
+        lengths = np.ceil(q * sr / freqs).astype(int)
+        before = int(lengths.max()) // 2
+        pieces = -(-int(lengths.max()) // hop)
+        kernels = np.zeros((pieces * hop, 2, len(freqs)))
+        for k, (freq, length) in enumerate(zip(freqs, lengths)):
+            if freq < sr / 2:
+                t = np.arange(length) - length // 2
+                tone = np.hanning(length) * np.exp(-2j * np.pi * freq * t / sr) / length
+                kernels[before + t, 0, k] = tone.real
+                kernels[before + t, 1, k] = tone.imag
+        by_piece = kernels.reshape(pieces, hop, -1).transpose(1, 0, 2).reshape(hop, -1)
+        octaves.append((len(freqs), before, np.ascontiguousarray(by_piece)))
+    return octaves
+
+
 def cqt_magnitude(y: np.ndarray, sr: int, hop: int = HOP, fmin: float = CQT_FMIN,
                   n_bins: int = CQT_BINS, bins_per_octave: int = CQT_BINS_PER_OCTAVE) -> np.ndarray:
-    """``(frames, n_bins)`` constant-Q magnitude: each bin correlates the signal with a
-    Hann-windowed complex tone whose length holds Q periods, computed for all frames at once
-    through one FFT of the signal. Bins above the Nyquist frequency are 0."""
-    q = 1.0 / (2.0 ** (1.0 / bins_per_octave) - 1.0)
-    freqs = fmin * 2.0 ** (np.arange(n_bins) / bins_per_octave)
-    lengths = np.ceil(q * sr / freqs).astype(int)
-    n = len(y)
-    n_frames = n // hop + 1
-    size = 1 << int(np.ceil(np.log2(n + lengths.max() + 1)))
-    spec = np.fft.fft(y.astype(np.float64), size)
-    out = np.zeros((n_frames, n_bins))
-    centers = hop * np.arange(n_frames)
-    for k, (fk, lk) in enumerate(zip(freqs, lengths)):
-        if fk >= sr / 2:
-            continue
-        t = np.arange(lk) - lk // 2
-        kernel = np.hanning(lk) * np.exp(2j * np.pi * fk * t / sr) / lk
-        # Correlation with the kernel centred on each frame: convolve with its reversed conjugate.
-        kern = np.zeros(size, dtype=np.complex128)
-        kern[:lk] = np.conj(kernel[::-1])
-        conv = np.fft.ifft(spec * np.fft.fft(kern))
-        out[:, k] = np.abs(conv[centers + (lk - 1 - lk // 2)])
-    return out
+    """``(frames, n_bins)`` constant-Q magnitude: each bin correlates the signal around every frame's centre with a
+    Hann-windowed complex tone whose length holds Q periods. Bins above the Nyquist frequency are 0.
+
+    Signal and kernels are cut into pieces of ``hop`` samples, so one matrix product per octave gives all products of
+    pieces, and a frame is the sum of those of its consecutive pieces."""
+    n_frames = len(y) // hop + 1
+    out = []
+    for n_tones, before, kernels in cqt_kernels(sr, hop, fmin, n_bins, bins_per_octave):
+        n_pieces = kernels.shape[1] // (2 * n_tones)
+        padded = np.zeros((n_frames + n_pieces) * hop)
+        kept = y[:len(padded) - before]
+        padded[before:before + len(kept)] = kept
+        products = (padded.reshape(-1, hop) @ kernels).reshape(-1, n_pieces, 2, n_tones)
+        parts = sum(products[j:j + n_frames, j] for j in range(n_pieces))
+        out.append(np.hypot(parts[:, 0], parts[:, 1]))
+    return np.concatenate(out, axis=1)
 
 
 def chroma_frames(cqt: np.ndarray, bins_per_octave: int = CQT_BINS_PER_OCTAVE) -> np.ndarray:
@@ -237,13 +257,20 @@ def contrast_frames(S: np.ndarray, sr: int, n_fft: int = N_FFT, n_bands: int = C
 
 # --- one pass per clip -----------------------------------------------------------------------------
 
-def clip_frames(y: np.ndarray, sr: int) -> dict[str, np.ndarray]:
-    """Per-frame bands of every family that is pooled: mel, mfcc, chroma, tonnetz, contrast."""
-    S = magnitude(y)
-    mel = mel_frames(S, sr)
-    chroma = chroma_frames(cqt_magnitude(y, sr))
-    return {"mel": mel, "mfcc": mfcc_frames(mel), "chroma": chroma, "tonnetz": tonnetz_frames(chroma),
-            "contrast": contrast_frames(S, sr), "_S": S}
+def family_frames(y: np.ndarray, sr: int, S: np.ndarray, families: tuple[str, ...]) -> dict[str, np.ndarray]:
+    """``(frames, bands)`` of each family asked for; what two of them need is computed once."""
+    out = {}
+    if {"mel", "mfcc"} & set(families):
+        out["mel"] = mel_frames(S, sr)
+    if "mfcc" in families:
+        out["mfcc"] = mfcc_frames(out["mel"])
+    if {"chroma", "tonnetz"} & set(families):
+        out["chroma"] = chroma_frames(cqt_magnitude(y, sr))
+    if "tonnetz" in families:
+        out["tonnetz"] = tonnetz_frames(out["chroma"])
+    if "contrast" in families:
+        out["contrast"] = contrast_frames(S, sr)
+    return {family: out[family] for family in families}
 
 
 def pool(bands: np.ndarray, stat: str = "mean") -> np.ndarray:
@@ -266,18 +293,6 @@ def clip_features(y: np.ndarray, sr: int, families: tuple[str, ...] = ("mel", "m
         "spectral_rollOff_max": spectral_rolloff(S, f, 0.85),
         "entropy_energy": energy_entropy(S),
     }
-    if {"mel", "mfcc"} & set(families):
-        mel = mel_frames(S, sr)
-        if "mel" in families:
-            out["mel"] = pool(mel, stat).tolist()
-        if "mfcc" in families:
-            out["mfcc"] = pool(mfcc_frames(mel), stat).tolist()
-    if {"chroma", "tonnetz"} & set(families):
-        chroma = chroma_frames(cqt_magnitude(y, sr))
-        if "chroma" in families:
-            out["chroma"] = pool(chroma, stat).tolist()
-        if "tonnetz" in families:
-            out["tonnetz"] = pool(tonnetz_frames(chroma), stat).tolist()
-    if "contrast" in families:
-        out["contrast"] = pool(contrast_frames(S, sr), stat).tolist()
+    for family, bands in family_frames(y, sr, S, families).items():
+        out[family] = pool(bands, stat).tolist()
     return out

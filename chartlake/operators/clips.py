@@ -9,9 +9,8 @@ keep worker memory bounded for long clips.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from chartlake.operators import audio as au
 from chartlake.session import spread_for_cpu
@@ -24,7 +23,8 @@ ALL_FAMILIES = ("mfcc", "chroma", "mel", "tonnetz", "contrast")
 
 def describe_clips(files: DataFrame, families: tuple[str, ...] = ALL_FAMILIES, stat: str = "mean") -> DataFrame:
     """``path, track_id, sample_rate, <6 scalar descriptors>, <one array per family>`` for
-    every readable clip of a binary-file listing. Unreadable files are left out (see
+    every readable clip of a binary-file listing. A family has one value per band: its mean over the
+    frames, or its median for any other ``stat``; frames never leave the task. Unreadable files are left out (see
     ``load_waveforms`` for the reasons)."""
     cols = ["path", "track_id", "sample_rate", *au.SCALAR_FEATURES, *families]
     schema = ", ".join(["path string", "track_id string", "sample_rate int"]
@@ -45,34 +45,3 @@ def describe_clips(files: DataFrame, families: tuple[str, ...] = ALL_FAMILIES, s
 
     listed = spread_for_cpu(scan_audio_files(files, "content").select("path", "track_id", "content"))
     return listed.mapInPandas(run, schema)
-
-
-def frame_bands(files: DataFrame, family: str) -> DataFrame:
-    """``path, track_id, frame, values``: the per-frame bands of one family for every readable
-    clip, one row per frame."""
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for path, tid, content in zip(pdf["path"], pdf["track_id"], pdf["content"]):
-                rate, y, err = decode_wav(content)
-                if err is not None:
-                    continue
-                bands = au.clip_frames(y, rate)[family]
-                out.extend((path, tid, t, row.tolist()) for t, row in enumerate(np.asarray(bands)))
-            yield pd.DataFrame(out, columns=["path", "track_id", "frame", "values"])
-
-    return (scan_audio_files(files, "content").select("path", "track_id", "content")
-            .mapInPandas(run, "path string, track_id string, frame int, values array<double>"))
-
-
-def pool_frames(frames: DataFrame, keys: list[str], stat: str = "mean", values: str = "values",
-                out: str = "pooled") -> DataFrame:
-    """Reduce per-frame band arrays to one value per band: the mean over frames, or the
-    median for any other statistic. Runs as Spark aggregations: bands are exploded, reduced
-    per (key, band) with partial aggregation, and gathered back into an array in band order,
-    which holds at most one value per band."""
-    exploded = frames.select(*keys, F.posexplode(values).alias("_band", "_v"))
-    agg = F.avg("_v") if stat == "mean" else F.median("_v")
-    per_band = exploded.groupBy(*keys, "_band").agg(agg.alias("_p"))
-    return per_band.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_band", "_p"))), lambda s: s["_p"]).alias(out))

@@ -86,9 +86,8 @@ def spectral_contrast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pool_frames(spark: SparkSession, root: str, family: str = "mfcc", stat: str = "median") -> DataFrame:
-    """Per-frame bands of one family reduced per clip in Spark: mean, or median otherwise."""
-    frames = clips.frame_bands(_files(spark, root), family)
-    return clips.pool_frames(frames, ["path", "track_id"], stat, out=family)
+    """One value per band of one family and clip: its mean over the frames, or its median otherwise."""
+    return clips.describe_clips(_files(spark, root), families=(family,), stat=stat).select("path", "track_id", family)
 
 
 def audio_features(spark: SparkSession, root: str) -> DataFrame:

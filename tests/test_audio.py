@@ -121,7 +121,39 @@ def test_clip_queries_in_spark(spark):
     feats = {r["track_id"]: r for r in clips.describe_clips(files).collect()}
     assert set(feats) == {"AAA111", "BBB222"}
     assert feats["BBB222"]["ZCR"] == 0.0
-    pooled = clips.pool_frames(clips.frame_bands(files, "mfcc"), ["path"], "mean", out="m").collect()
-    direct = {r["path"]: r["mfcc"] for r in clips.describe_clips(files, families=("mfcc",)).collect()}
-    for r in pooled:
-        assert np.allclose(r["m"], direct[r["path"]])
+    medians = {r["track_id"]: r["mfcc"] for r in clips.describe_clips(files, families=("mfcc",), stat="median").collect()}
+    for row in load_waveforms(files).where("error is null").collect():
+        y = np.array(row["samples"], dtype=np.float32)
+        frames = au.mfcc_frames(au.mel_frames(au.magnitude(y), row["sample_rate"]))
+        assert np.allclose(medians[row["track_id"]], np.median(frames, axis=0), atol=1e-4)
+
+
+@pytest.mark.parametrize("sr, n", [(SR, 9000), (8000, 300), (44100, 1)])
+def test_constant_q_brute_force(sr, n):
+    y = np.random.default_rng(3).normal(size=n)
+    found = au.cqt_magnitude(y, sr)
+    assert found.shape == (n // 512 + 1, 84)
+    for k in (0, 11, 12, 40, 83):
+        freq = au.CQT_FMIN * 2 ** (k / 12)
+        length = int(np.ceil(sr / freq / (2 ** (1 / 12) - 1)))
+        t = np.arange(length) - length // 2
+        tone_k = np.hanning(length) * np.exp(-2j * np.pi * freq * t / sr) / length
+        for frame in range(len(found)):
+            at = 512 * frame + t
+            inside = (at >= 0) & (at < n)
+            expected = abs(np.sum(y[at[inside]] * tone_k[inside])) if freq < sr / 2 else 0.0
+            assert found[frame, k] == pytest.approx(expected, abs=1e-12)
+
+
+@pytest.mark.parametrize("note", range(3, 75, 7))
+def test_tones_keep_their_pitch_class(note):
+    chroma = au.chroma_frames(au.cqt_magnitude(tone(au.CQT_FMIN * 2 ** (note / 12)), SR))
+    assert int(np.argmax(chroma.mean(axis=0))) == note % 12
+
+
+def test_spectral_contrast_of_a_tone_is_high_in_its_band_only():
+    noise = np.random.default_rng(4).normal(size=SR) * 1e-3
+    contrast = au.contrast_frames(au.magnitude(tone(1000.0) + noise), SR).mean(axis=0)
+    assert int(np.argmax(contrast)) == 3  # 800 to 1600 Hz
+    flat = au.contrast_frames(au.magnitude(noise), SR).mean(axis=0)
+    assert contrast[3] > flat[3] + 20
