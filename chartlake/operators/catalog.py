@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from chartlake.functions.columns import col
+from chartlake.operators.frequent_keys import join_by_key
 
 # Order that decides which playlist item of a track is "first".
 ITEM_ORDER = ("fetched_at", "playlist_id", "position")
@@ -87,10 +88,10 @@ def playlist_catalog(listings: DataFrame, excluded_category: str = "audiobooks")
 def playable_items(items: DataFrame, descriptors: DataFrame) -> DataFrame:
     """Playlist items that can enter the catalogue: a track with an id and a preview URL whose
     id has an audio descriptor row. Every stored row is kept (repeats included)."""
-    ids = descriptors.select(F.col("id").alias("_id")).distinct()
+    ids = descriptors.select(F.col("id").alias("_track_id")).distinct()
     ok = items.where(F.col("track").isNotNull() & F.col("track.id").isNotNull()
-                     & F.col("track.preview_url").isNotNull())
-    return ok.join(ids, ok["track.id"] == ids["_id"], "left_semi")
+                     & F.col("track.preview_url").isNotNull()).withColumn("_track_id", F.col("track.id"))
+    return join_by_key(ok, ids, "_track_id", "left_semi", ["playlist_id", "position"]).drop("_track_id")
 
 
 def item_rejections(items: DataFrame, descriptors: DataFrame) -> DataFrame:
@@ -141,7 +142,7 @@ def flatten_artists(items: DataFrame, artists: DataFrame) -> DataFrame:
     """One row per track and listed artist that has a profile, with the profile's fields."""
     listed = track_artists(items)
     profiles = earliest_profiles(artists)
-    return (listed.join(profiles, "artist_id", "inner")
+    return (join_by_key(listed, profiles, "artist_id", "inner", ["track_id"])
             .select("track_id", "pos", "artist_id", "name", "genres", "artist_popularity",
                     "followers"))
 

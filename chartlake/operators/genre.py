@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from chartlake.functions.columns import clean_playlist_name
 from chartlake.operators.catalog import earliest_playlist_names, earliest_profiles, first_item_per_track
+from chartlake.operators.frequent_keys import join_by_key
 from chartlake.operators.ranking import index_within_groups
 from chartlake.session import checkpoint_root, cut_lineage
 
@@ -74,7 +75,7 @@ def song_tags(items: DataFrame, artists: DataFrame) -> DataFrame:
     first = first_item_per_track(items, artist_ids=F.col("track.artists.id"))
     listed = first.select("track_id", F.explode("artist_ids").alias("artist_id"))
     profiles = earliest_profiles(artists, ("genres",)).select("artist_id", "genres")
-    return (listed.join(profiles, "artist_id", "inner")
+    return (join_by_key(listed, profiles, "artist_id", "inner", ["track_id"])
             .select("track_id", F.explode("genres").alias("genre"))
             .where(F.col("genre").isNotNull() & (F.col("genre") != "")))
 
@@ -272,7 +273,7 @@ def song_playlists(items: DataFrame, playlists: DataFrame) -> DataFrame:
     the playlist has no stored header)."""
     first = first_item_per_track(items, playlist_id=F.col("playlist_id"))
     names = earliest_playlist_names(playlists)
-    return first.join(names, "playlist_id", "left").select(
+    return join_by_key(first, names, "playlist_id", "left", ["track_id"]).select(
         "track_id", clean_playlist_name("playlist_name").alias("playlist"))
 
 
@@ -280,7 +281,7 @@ def first_artist_genre(items: DataFrame, artists: DataFrame) -> DataFrame:
     """``track_id, genre``: first tag of the first listed artist's profile, else 'Unknown'."""
     first = first_item_per_track(items, artist_id=F.get(F.col("track.artists"), 0)["id"])
     profiles = earliest_profiles(artists, ("genres",)).select("artist_id", "genres")
-    return first.join(profiles, "artist_id", "left").select(
+    return join_by_key(first, profiles, "artist_id", "left", ["track_id"]).select(
         "track_id", F.coalesce(F.get(F.col("genres"), 0), F.lit(UNKNOWN)).alias("genre"))
 
 
@@ -296,7 +297,7 @@ def fill_by_playlist(songs: DataFrame, genre: str = "genre", playlist: str = "pl
         (F.sum(F.when(is_unknown, F.col("_c")).otherwise(0)) / F.sum("_c")).alias("_share"),
         F.min_by(F.when(~is_unknown, F.col(genre)),
                  F.struct(F.when(is_unknown, 1).otherwise(0), -F.col("_c"), F.col(genre))).alias("_mode"))
-    joined = songs.join(stats, songs[playlist].eqNullSafe(stats[playlist]), "left").drop(stats[playlist])
+    joined = join_by_key(songs, stats, playlist, "left", songs.columns, nulls_match=True)
     filled = F.when(is_unknown & (F.col("_share") <= max_unknown_share) & F.col("_mode").isNotNull(),
                     F.col("_mode")).otherwise(F.col(genre))
     return joined.withColumn(genre, filled).drop("_share", "_mode")
