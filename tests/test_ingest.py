@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
 from chartlake.plans.ingest import ingest_playlists
@@ -24,6 +25,38 @@ def test_keyed_upsert_replaces_whole_rows_and_is_idempotent(spark, tmp_dir):
     assert once == [("a", "x", 1), ("b", "y", None), ("c", "zz", 4)]
 
 
+def test_upsert_writes_only_the_buckets_it_touches(spark, tmp_dir):
+    table = KeyedTable(spark, f"{tmp_dir}/t", ["id"], n_buckets=8)
+    table.upsert(spark.range(1000).withColumn("v", F.lit("old")))
+    first = table.last_commit()["buckets"]
+    assert len(first) == 8 and set(first.values()) == {1}
+    # A table keeps the number of buckets that it was created with.
+    KeyedTable(spark, f"{tmp_dir}/t", ["id"], n_buckets=3).upsert(spark.createDataFrame([(7, "new")], "id int, v string"))
+    assert sorted(table.last_commit()["buckets"].values()) == [1] * 7 + [2]
+    written = [f for f in table.read().inputFiles() if "/v00000002/" in f]
+    assert 0 < spark.read.parquet(*written).count() < 300
+    rows = dict(map(tuple, table.read().collect()))
+    assert rows == {i: "new" if i == 7 else "old" for i in range(1000)}
+    table.upsert(spark.createDataFrame([], "id int, v string"))
+    assert table.read().count() == 1000
+
+
+def test_unfinished_upsert_changes_nothing(spark, tmp_dir, monkeypatch):
+    table = KeyedTable(spark, f"{tmp_dir}/t", ["id"])
+    table.upsert(spark.range(10))
+
+    def stopping(self, version, meta):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "_write_commit", stopping)
+        with pytest.raises(RuntimeError, match="stopped"):
+            table.upsert(spark.range(5, 20))
+    assert table.read().count() == 10
+    table.upsert(spark.range(5, 20))
+    assert table.read().count() == 20
+
+
 def test_csv_round_trip_keeps_nulls_empties_and_lines(spark, tmp_dir):
     schema = "track_id string, name string, available_markets array<string>, popularity int"
     rows = [("t1", None, None, None), ("t2", "", [], 0), ("t3", 'say "hi",\nnext line', ["US", "GB"], 7),
