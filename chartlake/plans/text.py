@@ -16,8 +16,7 @@ from chartlake.sources.tables import Tables
 
 def _page_stats(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    lists = tx.stop_word_lists(t.stop_words)
-    return tx.text_statistics(ly.page_lyrics(t.lyric_pages), "lyrics", lists)
+    return tx.text_statistics(ly.page_lyrics(t.lyric_pages), "url", "lyrics", t.stop_words)
 
 
 def extract_lyrics(spark: SparkSession, root: str) -> DataFrame:
@@ -89,9 +88,8 @@ def mean_syllables(spark: SparkSession, root: str) -> DataFrame:
 def page_text_features(spark: SparkSession, root: str, urls: DataFrame | None = None) -> DataFrame:
     """The six text features of every lyric page, or of those in ``urls`` (unstored)."""
     t = Tables(spark, root)
-    lists = tx.stop_word_lists(t.stop_words)
     pages = t.lyric_pages if urls is None else t.lyric_pages.join(urls.select("url").distinct(), "url", "left_semi")
-    return tx.text_features(ly.page_lyrics(pages), "url", "lyrics", lists)
+    return tx.text_features(ly.page_lyrics(pages), "url", "lyrics", t.stop_words)
 
 
 def text_features(spark: SparkSession, root: str) -> DataFrame:

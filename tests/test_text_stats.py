@@ -129,3 +129,16 @@ def test_text_features(spark, pages):
         assert got[1] == pytest.approx(want[1]) and got[5] == pytest.approx(want[5]), r["url"]
         assert got[3] == pytest.approx(want[3]), r["url"]
         assert got[4] == pytest.approx(want[4], abs=1e-12), r["url"]
+
+
+def test_stop_words_beyond_any_list(spark):
+    from chartlake.operators import text as tx
+
+    texts = spark.createDataFrame([("a", "the cat and the hat"), ("a", "le chat et le chapeau"), ("b", "w7 w7 dog"), ("c", None), ("d", "dog"),
+                                   ("b", "w7 w7 dog")], "url string, lyrics string")
+    many = spark.range(150000).selectExpr("'zz' as lang", "concat('w', id) as word")
+    few = spark.createDataFrame([("en", "the"), ("en", "and"), ("fr", "le"), ("fr", "et"), ("fr", "the"), ("en", "the"), (None, "dog")],
+                                "lang string, word string")
+    rows = tx.text_statistics(texts, "url", "lyrics", many.unionByName(few)).select("url", "lang", "kept").collect()
+    assert sorted((r["url"], r["lang"] or "", " ".join(r["kept"])) for r in rows) == [
+        ("a", "en", "cat hat"), ("a", "fr", "chat chapeau"), ("b", "zz", "dog"), ("b", "zz", "dog"), ("c", "", ""), ("d", "", "dog")]
