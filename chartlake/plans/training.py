@@ -126,7 +126,7 @@ def predict_popularity(spark: SparkSession, root: str, track_ids: list[str] | No
     """For the given track ids (all catalogue tracks by default): predicted level, class
     probabilities and display details, from the saved and reloaded classifier (fitted on the
     training rows; cross-validation is the training job's concern). A given id that is not in
-    the catalogue has level '-1' and zeros."""
+    the catalogue has level '-1', zeros, and the details of an unknown track."""
     p = mdl.PRESETS[preset]
     train, _ = classification_rows(spark, root)
     folder = _run_folder(spark, p.task, preset)
@@ -145,7 +145,8 @@ def predict_popularity(spark: SparkSession, root: str, track_ids: list[str] | No
     return scored.join(details, "track_id", "left").select(
         "track_id", F.when(F.col("class").isNull(), "-1").otherwise(F.element_at(names, F.col("class") + 1)).alias("level"),
         *[F.coalesce(F.col("p")[i], F.lit(0.0)).alias(f"p_{n.lower()}") for i, n in enumerate(CLASS_NAMES)],
-        "name", "artist_names", "preview_url")
+        F.coalesce("name", F.lit("Unknown")).alias("name"), F.coalesce("artist_names", F.array(F.lit("Unknown"))).alias("artist_names"),
+        F.coalesce("preview_url", F.lit("")).alias("preview_url"))
 
 
 def level_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:

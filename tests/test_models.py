@@ -42,5 +42,5 @@ def test_pipeline_save_and_reload_scores_identically(spark, tmp_dir):
 def test_prediction_for_an_unknown_track_has_defaults(spark, data_root):
     from chartlake.plans.training import predict_popularity
 
-    row = predict_popularity(spark, f"{data_root}/sf0.001", ["unknown"]).first()
-    assert (row["track_id"], row["level"], row["p_low"], row["p_high"], row["name"]) == ("unknown", "-1", 0.0, 0.0, None)
+    rows = predict_popularity(spark, f"{data_root}/sf0.001", ["no such track"]).collect()
+    assert [tuple(r) for r in rows] == [("no such track", "-1", 0.0, 0.0, 0.0, "Unknown", ["Unknown"], "")]
