@@ -17,7 +17,7 @@ from chartlake.functions.columns import clean_playlist_name
 from chartlake.operators.catalog import earliest_playlist_names, earliest_profiles, first_item_per_track
 from chartlake.operators.frequent_keys import join_by_key
 from chartlake.operators.ranking import index_within_groups
-from chartlake.session import checkpoint_root, cut_lineage
+from chartlake.session import checkpoint_root, cut_lineage, stored
 
 UNKNOWN = "Unknown"
 
@@ -368,64 +368,66 @@ def complete_linkage(nodes: DataFrame, dist: DataFrame) -> tuple[DataFrame, Data
     nearest pairs merge at once. Complete linkage is reducible, so this gives the same tree as
     merging one closest pair at a time. The merged cluster keeps an edge to another cluster
     only when every pair between their parts had one, at the largest of their distances.
-    Clusters left without edges merge last, in id order, at distance 1. The pair table is
-    checkpointed each round, so the plan stays small and survives lost executors."""
+    Clusters left without edges merge last, in id order, at distance 1. A round writes its merges and
+    the remaining pairs, which carry the sizes of both clusters, to the shared checkpoint folder, so the
+    plan stays small, a round is two short jobs, and lost executors cost no more than one."""
     spark = nodes.sparkSession
-    checkpoint_root(spark)
-    leaves = cut_lineage(_number(nodes.select("node").distinct(), ["node"])
-                         .select("node", F.col("_idx").alias("id")))
+    leaves = stored(_number(nodes.select("node").distinct(), ["node"])
+                    .select("node", F.col("_idx").cast("bigint").alias("id")), "linkage-leaves")
     n = leaves.count()
     ids_a = leaves.select(F.col("node").alias("a"), F.col("id").alias("ia"))
     ids_b = leaves.select(F.col("node").alias("b"), F.col("id").alias("ib"))
-    both = dist.select("a", "b", "d").unionByName(dist.select(F.col("b").alias("a"), F.col("a").alias("b"), "d"))
-    pairs = cut_lineage(both.join(ids_a, "a").join(ids_b, "b").where(F.col("ia") != F.col("ib"))
-                        .groupBy(F.col("ia").alias("a"), F.col("ib").alias("b")).agg(F.min("d").alias("d")))
-    sizes = cut_lineage(leaves.select("id", F.lit(1).cast("bigint").alias("size")))
-    merges = spark.createDataFrame([], "id bigint, left bigint, right bigint, distance double, size bigint")
+    known = dist.join(ids_a, "a").join(ids_b, "b").where(F.col("ia") != F.col("ib"))
+    both = known.select(F.inline(F.array(F.struct(F.col("ia").alias("a"), F.col("ib").alias("b"), "d"),
+                                         F.struct(F.col("ib").alias("a"), F.col("ia").alias("b"), "d"))))
+    one = F.lit(1).cast("bigint")
+    pairs = stored(both.groupBy("a", "b").agg(F.min("d").alias("d"))
+                   .select("a", "b", "d", one.alias("size_a"), one.alias("size_b")), "linkage-pairs")
+    rounds = []
     next_id = n
-    while not pairs.isEmpty():
-        nn = pairs.groupBy("a").agg(F.min_by(F.struct("b", "d"), F.struct("d", "b")).alias("nn")) \
-            .select("a", F.col("nn.b").alias("nb"), F.col("nn.d").alias("nd"))
-        back = nn.select(F.col("a").alias("nb"), F.col("nb").alias("a"))
-        mutual = nn.join(back, ["a", "nb"]).where(F.col("a") < F.col("nb"))
-        numbered = _number(mutual, ["nd", "a"])
-        pairs_new = cut_lineage(numbered.select((F.lit(next_id) + F.col("_idx")).alias("id"), F.col("a").alias("left"),
-                                                F.col("nb").alias("right"), F.col("nd").alias("distance")))
-        rep = (pairs_new.select(F.col("left").alias("old"), "id")
-               .unionByName(pairs_new.select(F.col("right").alias("old"), "id")))
-        new_sizes = (rep.join(sizes.withColumnRenamed("id", "old"), "old")
-                     .groupBy("id").agg(F.sum("size").alias("size")))
-        new = cut_lineage(pairs_new.join(new_sizes, "id"))
+    while True:
+        nearest = pairs.groupBy("a").agg(F.min(F.struct("d", "b", "size_a", "size_b")).alias("nn"))
+        # A pair that both of its clusters name is there twice.
+        mutual = (nearest.groupBy(F.least("a", "nn.b").alias("left"), F.greatest("a", "nn.b").alias("right"))
+                  .agg(F.count(F.lit(1)).alias("_named"), F.min("nn.d").alias("distance"),
+                       F.min(F.col("nn.size_a") + F.col("nn.size_b")).alias("size"))
+                  .where(F.col("_named") == 2))
+        new = stored(_number(mutual, ["distance", "left"])
+                     .select((F.lit(next_id) + F.col("_idx")).cast("bigint").alias("id"), "left", "right", "distance", "size"),
+                     "linkage-merges")
         m = new.count()
-        merges = cut_lineage(merges.unionByName(new))
-        sizes = cut_lineage(sizes.unionByName(new.select("id", "size")))
-        ra = rep.select(F.col("old").alias("a"), F.col("id").alias("ra"))
-        rb = rep.select(F.col("old").alias("b"), F.col("id").alias("rb"))
-        parts_a = F.when(F.col("_na"), 2).otherwise(1)
-        parts_b = F.when(F.col("_nb"), 2).otherwise(1)
-        pairs = cut_lineage(
-            pairs.join(ra, "a", "left").join(rb, "b", "left")
+        if not m:
+            break
+        rounds.append(new)
+        next_id += m
+        into = new.select(F.explode(F.array("left", "right")).alias("old"), "id", "size")
+        into_a = into.select(F.col("old").alias("a"), F.col("id").alias("ra"), F.col("size").alias("sa"))
+        into_b = into.select(F.col("old").alias("b"), F.col("id").alias("rb"), F.col("size").alias("sb"))
+        parts = F.when(F.col("ra").isNotNull(), 2).otherwise(1) * F.when(F.col("rb").isNotNull(), 2).otherwise(1)
+        pairs = stored(
+            pairs.join(into_a, "a", "left").join(into_b, "b", "left")
             .select(F.coalesce("ra", "a").alias("a"), F.coalesce("rb", "b").alias("b"), "d",
-                    F.col("ra").isNotNull().alias("_na"), F.col("rb").isNotNull().alias("_nb"))
+                    F.coalesce("sa", "size_a").alias("size_a"), F.coalesce("sb", "size_b").alias("size_b"), parts.alias("_parts"))
             .where(F.col("a") != F.col("b"))
-            .groupBy("a", "b", "_na", "_nb").agg(F.max("d").alias("d"), F.count(F.lit(1)).alias("_c"))
-            .where(F.col("_c") == parts_a * parts_b)
-            .select("a", "b", "d"))
-        next_id += m
-    merges = cut_lineage(merges)
+            .groupBy("a", "b").agg(F.max("d").alias("d"), F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b"),
+                                   F.first("_parts").alias("_parts"), F.count(F.lit(1)).alias("_c"))
+            .where(F.col("_c") == F.col("_parts")).drop("_parts", "_c"), "linkage-pairs")
+    merges = spark.createDataFrame([], "id bigint, left bigint, right bigint, distance double, size bigint")
+    if rounds:
+        merges = spark.read.schema(merges.schema).parquet(*[path for r in rounds for path in r.inputFiles()])
     # Clusters still apart are at distance 1 from each other: chain them in id order.
-    used = merges.select(F.col("left").alias("id")).unionByName(merges.select(F.col("right").alias("id")))
-    roots = sizes.join(used, "id", "left_anti")
+    used = merges.select(F.explode(F.array("left", "right")).alias("id"))
+    roots = leaves.select("id", one.alias("size")).unionByName(merges.select("id", "size")).join(used, "id", "left_anti")
     # One row per remaining cluster: at most the number of leaves, which the vocabulary bounds.
     by_id = Window.orderBy("id")
     chain = (roots.withColumn("_j", F.row_number().over(by_id) - 1)
              .withColumn("_size", F.sum("size").over(by_id))
              .withColumn("_prev", F.lag("id").over(by_id)))
     tail = chain.where(F.col("_j") > 0).select(
-        (F.lit(next_id) + F.col("_j") - 1).alias("id"),
+        (F.lit(next_id) + F.col("_j") - 1).cast("bigint").alias("id"),
         F.when(F.col("_j") == 1, F.col("_prev")).otherwise(F.lit(next_id) + F.col("_j") - 2).alias("left"),
         F.col("id").alias("right"), F.lit(1.0).alias("distance"), F.col("_size").alias("size"))
-    return leaves, merges.unionByName(tail)
+    return leaves, stored(merges.unionByName(tail), "linkage-tree")
 
 
 def flat_clusters(leaves: DataFrame, merges: DataFrame, k: int) -> DataFrame:

@@ -48,6 +48,22 @@ def test_complete_linkage_matches_sequential(spark):
     assert len(flat) == n and len({r["cluster"] for r in flat}) == 3
 
 
+def test_complete_linkage_takes_few_jobs_a_round(spark):
+    """A chain of close pairs merges one pair a round, so what a round costs decides how long a tree takes."""
+    n = 8
+    nodes = spark.createDataFrame([(f"g{i}",) for i in range(n)], "node string")
+    edges = spark.createDataFrame([(f"g{a}", f"g{b}", b / 10) for a, b in itertools.combinations(range(n), 2)],
+                                  "a string, b string, d double")
+    spark.sparkContext.setJobGroup("linkage-rounds", "linkage")
+    try:
+        _, merges = gn.complete_linkage(nodes, edges)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("linkage-rounds"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [r["distance"] for r in merges.orderBy("id").collect()] == pytest.approx([b / 10 for b in range(1, n)])
+    assert jobs < 12 * n, jobs
+
+
 def test_pagerank_sums_to_one(spark):
     nodes = spark.createDataFrame([(x,) for x in "abcd"], "node string")
     edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("b", "c", 0.5), ("c", "b", 0.5),
