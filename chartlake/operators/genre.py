@@ -440,16 +440,16 @@ def flat_clusters(leaves: DataFrame, merges: DataFrame, k: int) -> DataFrame:
     kept = ranked.where(F.col("_idx") < F.lit(n - k))
     parent = (kept.select(F.col("left").alias("child"), F.col("id").alias("parent"))
               .unionByName(kept.select(F.col("right").alias("child"), F.col("id").alias("parent"))))
-    anc = cut_lineage(parent.select("child", F.col("parent").alias("anc")))
+    anc = stored(parent.select("child", F.col("parent").alias("anc")), "cluster-roots")
     while True:
         hop = anc.select(F.col("child").alias("anc"), F.col("anc").alias("_up"))
-        step = anc.join(hop, "anc", "left")
-        moved = not step.where(F.col("_up").isNotNull()).isEmpty()
-        anc = cut_lineage(step.select("child", F.coalesce("_up", "anc").alias("anc")))
-        if not moved:
+        step = stored(anc.select("child", "anc").join(hop, "anc", "left")
+                      .select("child", F.coalesce("_up", "anc").alias("anc"), F.col("_up").isNotNull().alias("_moved")), "cluster-roots")
+        anc = step.drop("_moved")
+        if step.where("_moved").isEmpty():
             break
-    up = cut_lineage(leaves.join(anc, leaves["id"] == anc["child"], "left")
-                     .select("node", F.col("id").alias("leaf"), F.coalesce("anc", "id").alias("root")))
+    up = stored(leaves.join(anc, leaves["id"] == anc["child"], "left")
+                .select("node", F.col("id").alias("leaf"), F.coalesce("anc", "id").alias("root")), "cluster-leaves")
     firsts = up.groupBy("root").agg(F.min("leaf").alias("_first"))
-    labels = cut_lineage(_number(firsts, ["_first"]).select("root", (F.col("_idx") + 1).cast("int").alias("cluster")))
+    labels = _number(firsts, ["_first"]).select("root", (F.col("_idx") + 1).cast("int").alias("cluster"))
     return up.join(labels, "root").select("node", "cluster")
