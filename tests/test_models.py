@@ -44,3 +44,23 @@ def test_prediction_for_an_unknown_track_has_defaults(spark, data_root):
 
     rows = predict_popularity(spark, f"{data_root}/sf0.001", ["no such track"]).collect()
     assert [tuple(r) for r in rows] == [("no such track", "-1", 0.0, 0.0, 0.0, "Unknown", ["Unknown"], "")]
+
+
+def test_folds_are_fitted_at_once(spark, monkeypatch):
+    """Each fit waits until all six have begun."""
+    import threading
+
+    begun, made = threading.Barrier(6, timeout=60), mdl.pipeline
+
+    class Waiting:
+        def __init__(self, *args):
+            self.own = made(*args)
+
+        def fit(self, rows):
+            begun.wait()
+            return self.own.fit(rows)
+
+    monkeypatch.setattr(mdl, "pipeline", Waiting)
+    rows = spark.createDataFrame([(str(i), i % 5, i / 50, float(i)) for i in range(50)], "track_id string, fold int, label double, x double")
+    run = mdl.cross_validate(rows, rows, ["x"], mdl.Preset(0, "regression", "gbt", {"maxDepth": 2, "maxIter": 2}))
+    assert {r["fold"] for r in run.history.collect()} == set(range(5)) and run.summary["holdout_mae"] < 0.1
