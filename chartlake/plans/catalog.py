@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from chartlake.functions import columns as fn
 from chartlake.operators import catalog as cat
@@ -183,9 +183,11 @@ def artist_top_tracks(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("artist_id", F.col("rank").cast("int"), "track_id", "popularity")
 
 
-def approx_track_reach(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct playlists and listing countries reaching each track (HyperLogLog++
-    sketches, merged map-side)."""
+def approx_track_reach(spark: SparkSession, root: str, log_size: int = 14) -> DataFrame:
+    """Approximate distinct playlists and listing countries reaching each track.
+
+    HyperLogLog sketches of up to 2 ** ``log_size`` bytes, merged map-side. A sketch grows with what it holds, so the many tracks
+    in few playlists take some bytes each."""
     t = Tables(spark, root)
     pairs = (t.playlist_tracks.where(F.col("track.id").isNotNull())
              .select(F.col("track.id").alias("track_id"), "playlist_id").distinct())
@@ -193,9 +195,12 @@ def approx_track_reach(spark: SparkSession, root: str, rsd: float = 0.01) -> Dat
                  .select(F.upper("country").alias("country"),
                          F.explode("playlists.items.id").alias("playlist_id"))
                  .where(F.col("playlist_id").isNotNull()).distinct())
+    def distinct(column: str) -> Column:
+        # Hashed, as sketches leave out empty strings.
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), log_size))
+
     return (pairs.join(countries, "playlist_id", "left").groupBy("track_id")
-            .agg(F.approx_count_distinct("playlist_id", rsd).alias("playlists"),
-                 F.approx_count_distinct("country", rsd).alias("countries")))
+            .agg(distinct("playlist_id").alias("playlists"), distinct("country").alias("countries")))
 
 
 def popularity_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

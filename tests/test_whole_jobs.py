@@ -110,3 +110,14 @@ def test_modality_coverage_counts_each_catalogue_track_once(spark, data_root):
         for i, x in enumerate([True, *has, all(has)]):
             own[i] += x
     assert {r[0]: list(r[1:]) for r in training.modality_coverage(spark, root).collect()} == expected
+
+
+def test_track_reach_counts_with_sketches_that_grow(spark, data_root):
+    """A sketch of fixed size per track would fill a task's memory; those that grow are kept by an object aggregate."""
+    from chartlake.plans import catalog
+
+    reach = catalog.approx_track_reach(spark, f"{data_root}/sf0.001")
+    items = spark.read.parquet(f"{data_root}/sf0.001/playlist_tracks.parquet").where("track.id is not null")
+    exact = {r[0]: r[1] for r in items.selectExpr("track.id as t", "playlist_id").distinct().groupBy("t").count().collect()}
+    assert {r["track_id"]: r["playlists"] for r in reach.collect()} == exact
+    assert "ObjectHashAggregate" in reach._jdf.queryExecution().sparkPlan().toString()
