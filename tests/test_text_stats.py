@@ -9,7 +9,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import regex
+from pyspark.sql import functions as F
 
+from chartlake.operators import text as tx
 from chartlake.plans import text
 
 WORD = regex.compile(r"[\p{L}\p{N}_]+")
@@ -142,3 +144,13 @@ def test_stop_words_beyond_any_list(spark):
     rows = tx.text_statistics(texts, "url", "lyrics", many.unionByName(few)).select("url", "lang", "kept").collect()
     assert sorted((r["url"], r["lang"] or "", " ".join(r["kept"])) for r in rows) == [
         ("a", "en", "cat hat"), ("a", "fr", "chat chapeau"), ("b", "zz", "dog"), ("b", "zz", "dog"), ("c", "", ""), ("d", "", "dog")]
+
+
+def test_words_of_a_page_are_sorted_once(spark):
+    """Every repeat of the sort in the plan is done again for each page."""
+    pages = spark.createDataFrame([(["b", "a", "b", "c"],), ([],), (None,)], "kept array<string>")
+    counts = tx.word_counts(F.col("kept"))
+    out = pages.select(counts.alias("n"), tx.vocabulary_wealth(counts).alias("wealth"))
+    assert [tuple(r) for r in out.collect()] == [([("a", 1), ("b", 2), ("c", 1)], 0.33), ([], 0.0), ([], 0.0)]
+    plan = pages.select(tx.vocabulary_wealth(counts))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("array_sort(kept") == 1
