@@ -3,8 +3,7 @@
 Clips are decoded and described in one Python pass per Arrow batch (``mapInPandas``), so the
 sample arrays never travel back to the JVM between decoding and feature extraction. Clip rows
 are independent, so the stages are narrow: no shuffle, and a lost executor only recomputes its
-own files. Batches are capped by rows (``spark.sql.execution.arrow.maxRecordsPerBatch``) to
-keep worker memory bounded for long clips.
+own files. Clips are first spread over tasks of a bounded number of bytes, which keeps worker memory bounded.
 """
 
 from __future__ import annotations
@@ -13,8 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from chartlake.operators import audio as au
-from chartlake.session import spread_for_cpu
-from chartlake.sources.audio_files import decode_wav, scan_audio_files
+from chartlake.sources.audio_files import decode_wav, spread_clips
 
 FAMILY_WIDTH = {"mfcc": au.N_MFCC, "chroma": au.N_CHROMA, "mel": au.N_MELS, "tonnetz": 6,
                 "contrast": au.CONTRAST_BANDS + 1}
@@ -43,5 +41,4 @@ def describe_clips(files: DataFrame, families: tuple[str, ...] = ALL_FAMILIES, s
                             + [feats[fam] for fam in families])
             yield pd.DataFrame(rows, columns=cols)
 
-    listed = spread_for_cpu(scan_audio_files(files, "content").select("path", "track_id", "content"))
-    return listed.mapInPandas(run, schema)
+    return spread_clips(files).mapInPandas(run, schema)

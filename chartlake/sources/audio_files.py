@@ -13,6 +13,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from chartlake.session import spread_for_cpu
+
 CLIP_NAME = r"^track_([0-9A-Za-z]+)\.([^./]+)$"
 
 
@@ -70,6 +72,18 @@ def decode_wav(content: bytes | None) -> tuple[int | None, np.ndarray | None, st
     return int(rate), mono, None
 
 
+#: Bytes of clips for one task, about, and samples handed to Spark at a time.
+TASK_BYTES, SAMPLES_AT_ONCE = 32 << 20, 1 << 21
+
+
+def spread_clips(files: DataFrame) -> DataFrame:
+    """``path, track_id, content`` of the listed clips, in tasks of about ``TASK_BYTES`` and at least one per core. Files of many
+    short clips would otherwise reach a Python worker in one batch."""
+    total = files.agg(F.sum("length")).first()[0] or 0
+    listed = scan_audio_files(files, "content").select("path", "track_id", "content")
+    return spread_for_cpu(listed, max(files.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_BYTES)))
+
+
 WAVEFORM_SCHEMA = ("path string, track_id string, sample_rate int, n_samples int, "
                    "samples array<float>, error string")
 
@@ -78,16 +92,19 @@ def load_waveforms(files: DataFrame, with_samples: bool = True) -> DataFrame:
     """Decoded mono waveform per listed clip, or a reason in ``error``. Without
     ``with_samples`` only the rate and length are returned (``samples`` is null), which keeps
     large arrays out of the JVM when only clip metadata is needed."""
-    listed = scan_audio_files(files, "content")
+    names = ["path", "track_id", "sample_rate", "n_samples", "samples", "error"]
 
     def decode(batches):
         for pdf in batches:
-            out = []
+            out, held = [], 0
             for path, tid, content in zip(pdf["path"], pdf["track_id"], pdf["content"]):
                 rate, y, err = decode_wav(content)
                 samples = y if with_samples else None
                 out.append((path, tid, rate, None if y is None else len(y), samples, err))
-            yield pd.DataFrame(out, columns=["path", "track_id", "sample_rate", "n_samples",
-                                             "samples", "error"])
+                held += 0 if samples is None else len(samples)
+                if held >= SAMPLES_AT_ONCE:
+                    yield pd.DataFrame(out, columns=names)
+                    out, held = [], 0
+            yield pd.DataFrame(out, columns=names)
 
-    return listed.select("path", "track_id", "content").mapInPandas(decode, WAVEFORM_SCHEMA)
+    return spread_clips(files).mapInPandas(decode, WAVEFORM_SCHEMA)

@@ -88,3 +88,13 @@ def test_waveforms_and_labels(spark, data_root):
     assert set(labels) <= readable
     for r in labels.values():
         assert r["popularity"] is None or 0 <= r["popularity"] <= 100
+
+
+def test_large_clip_tables_are_spread_by_bytes(spark, monkeypatch):
+    from chartlake.sources import audio_files
+
+    files = spark.createDataFrame([(f"/clips/track_{i}.wav", 1000, bytes(1000)) for i in range(60)],
+                                  "path string, length bigint, content binary").coalesce(1)
+    monkeypatch.setattr(audio_files, "TASK_BYTES", 2000)
+    waveforms = audio_files.load_waveforms(files)
+    assert waveforms.rdd.getNumPartitions() == 30 and waveforms.count() == 60
