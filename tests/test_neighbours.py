@@ -1,6 +1,7 @@
 """Neighbours by cells against comparing all pairs."""
 
 import numpy as np
+import pyarrow as pa
 
 from chartlake.operators import neighbours
 
@@ -36,3 +37,17 @@ def test_cells_fill_the_space_without_overlap():
     low, high = neighbours.cut_cells(sample, 30)
     inside = ((sample[:, None] >= low) & (sample[:, None] < high)).all(axis=2).sum(axis=1)
     assert (inside == 1).all() and len(low) > 10
+
+
+def test_boxes_of_a_cell_spare_comparisons_and_lose_nothing():
+    rng = np.random.default_rng(3)
+    v = np.round(rng.random((6000, 3)), 2) + 1000
+    index = neighbours.CellIndex(v, pa.array([[f"t{i:04}"] for i in range(len(v))]))
+    queries = v[:40] + 0.001
+    reach, found = index.nearest(queries, 5, np.full(40, 0.2))
+    for query, last, near in zip(queries, reach, found.to_pylist()):
+        distances = np.sqrt(((v - query)**2).sum(axis=1))
+        assert [n["id"] for n in near] == [f"t{i:04}" for i in np.lexsort((np.arange(len(v)), distances))[:5]]
+        assert abs(last - np.sort(distances)[4]) < 1e-12
+    touched = [len(neighbours._touching(queries, reach, low, high)) for _, _, low, high in index.boxes]
+    assert len(touched) > 10 and sum(touched) < 0.5 * len(queries) * len(touched)
