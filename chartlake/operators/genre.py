@@ -94,15 +94,18 @@ def bag_of_words(tags: DataFrame, vocabulary: DataFrame | None = None) -> DataFr
 
 def cooccurrence(bow: DataFrame) -> DataFrame:
     """Gram matrix of the song-by-tag counts: ``genre_a, genre_b, c`` with c > 0, diagonal
-    included. The self-join pairs tags of the same song only."""
-    a = bow.select("track_id", F.col("genre").alias("genre_a"), F.col("n").alias("na"))
-    b = bow.select("track_id", F.col("genre").alias("genre_b"), F.col("n").alias("nb"))
-    return (a.join(b, "track_id").groupBy("genre_a", "genre_b")
-            .agg(F.sum(F.col("na") * F.col("nb")).cast("bigint").alias("c")))
+    included. A song's tags are brought together once and paired there."""
+    songs = bow.where(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.collect_list(F.struct("genre", "n")).alias("tags"))
+    pairs = songs.select(F.explode("tags").alias("a"), "tags").select("a", F.explode("tags").alias("b"))
+    return (pairs.groupBy(F.col("a.genre").alias("genre_a"), F.col("b.genre").alias("genre_b"))
+            .agg(F.sum(F.col("a.n") * F.col("b.n")).cast("bigint").alias("c")))
 
 
 def cosine_similarity(co: DataFrame) -> DataFrame:
-    """``genre_a, genre_b, cosine = c(a,b) / sqrt(c(a,a) c(b,b))`` for every stored pair."""
+    """``genre_a, genre_b, cosine = c(a,b) / sqrt(c(a,a) c(b,b))`` for every stored pair.
+
+    The counts, a table bounded by the vocabulary, are worked out once and stored."""
+    co = stored(co, "cooccurrence")
     diag = co.where(F.col("genre_a") == F.col("genre_b")).select(F.col("genre_a").alias("g"),
                                                                   F.col("c").alias("d"))
     da = diag.select(F.col("g").alias("genre_a"), F.col("d").alias("da"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from chartlake.operators import genre as gn
 from chartlake.operators.ranking import index_within_groups
+from chartlake.session import stored
 from chartlake.sources.tables import Tables
 
 
@@ -22,8 +23,7 @@ def genre_vocabulary(spark: SparkSession, root: str, threshold: int = 0) -> Data
 
 def genre_bag_of_words(spark: SparkSession, root: str) -> DataFrame:
     """Tag counts per song."""
-    t = Tables(spark, root)
-    tags = _tags(t)
+    tags = stored(_tags(Tables(spark, root)), "song-tags")
     return gn.bag_of_words(tags, gn.genre_vocabulary(tags))
 
 
@@ -40,8 +40,7 @@ def genre_similarity(spark: SparkSession, root: str) -> DataFrame:
 def genre_pagerank(spark: SparkSession, root: str) -> DataFrame:
     """Weighted PageRank of tags on the similarity graph, with ranks (score, then tag, both
     descending)."""
-    t = Tables(spark, root)
-    tags = _tags(t)
+    tags = stored(_tags(Tables(spark, root)), "song-tags")
     vocab = gn.genre_vocabulary(tags)
     sim = gn.cosine_similarity(gn.cooccurrence(gn.bag_of_words(tags, vocab)))
     nodes = vocab.select(F.col("genre").alias("node"))
