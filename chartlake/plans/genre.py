@@ -92,8 +92,9 @@ def assign_track_genres(spark: SparkSession, root: str) -> DataFrame:
 
 def similarity_vectors(spark: SparkSession, root: str) -> DataFrame:
     """``genre, features``: each tag's row of the similarity matrix as a sparse vector over
-    the vocabulary (one row per tag)."""
-    sim = genre_similarity(spark, root)
+    the vocabulary (one row per tag), stored in a few files: a fit reads it many times, and
+    every task reports to the driver."""
+    sim = stored(genre_similarity(spark, root), "genre-similarity")
     vocab = index_within_groups(sim.select(F.col("genre_a").alias("genre")).distinct(), [], ["genre"])
     size = vocab.count()
     idx = vocab.select(F.col("genre").alias("genre_b"), F.col("_idx").cast("int").alias("j"))
@@ -104,7 +105,7 @@ def similarity_vectors(spark: SparkSession, root: str) -> DataFrame:
     def to_vector(entries):
         return SparseVector(size, [e[0] for e in entries], [e[1] for e in entries])
 
-    return rows.select("genre", to_vector("_e").alias("features"))
+    return stored(rows.select("genre", to_vector("_e").alias("features")).orderBy("genre"), "genre-vectors")
 
 
 def kmeans_elbow(spark: SparkSession, root: str, k_min: int = 5, k_max: int = 29, seed: int = 42,

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from chartlake.operators import genre as gn
+from chartlake.plans import genre
 
 
 def sequential_complete_linkage(n, dist):
@@ -108,3 +109,21 @@ def test_genre_pagerank_matches_power_iteration(spark, data_root):
         assert got[g][0] == pytest.approx(rank[i], rel=1e-6)
     order = sorted(vocab, key=lambda g: (got[g][0], g), reverse=True)
     assert [got[g][1] for g in order] == list(range(1, n + 1))
+
+
+def test_cooccurrence_counts_pairs_within_a_song(spark):
+    bow = spark.createDataFrame([("s", "pop", 2), ("s", "rock", 3), ("t", "pop", 1), (None, "pop", 5)], "track_id string, genre string, n bigint")
+    assert {tuple(r) for r in gn.cooccurrence(bow).collect()} == {("pop", "pop", 5), ("rock", "rock", 9), ("pop", "rock", 6), ("rock", "pop", 6)}
+
+
+def test_songs_are_read_once_for_similarities_and_vectors(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    for df in (genre.genre_similarity(spark, root), genre.similarity_vectors(spark, root)):
+        assert not any(name in path for path in df.inputFiles() for name in ("playlist_tracks", "artist_profiles"))
+    # A fit's tasks all report to the driver, in each of its rounds.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 60)
+    try:
+        assert genre.similarity_vectors(spark, root).rdd.getNumPartitions() < 10
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
