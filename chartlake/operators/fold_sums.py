@@ -24,6 +24,17 @@ def feature_matrix(column: pa.ListArray, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
 
 
+#: Rows that are turned into matrices at a time; so a task's memory does not grow with the batches of large tables.
+ROWS_AT_ONCE = 1000
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS_AT_ONCE``."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 SUM_FIELDS = "fold int, i int, v array<double>"
 
 
@@ -146,7 +157,7 @@ def sum_folds(rows: DataFrame, width: int, n_folds: int = 5) -> FoldSums:
     Null and non-finite features count as missing; rows without a label are left out."""
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((3, width))
-        for batch in batches:
+        for batch in small_batches(batches):
             x = feature_matrix(batch["features"], width)
             some = np.isfinite(x)
             x = np.where(some, x, 0)
@@ -165,7 +176,7 @@ def sum_folds(rows: DataFrame, width: int, n_folds: int = 5) -> FoldSums:
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((n_folds, 2 * width + 2, 2 * width + 2))
-        for batch in batches:
+        for batch in small_batches(batches):
             x = (feature_matrix(batch["features"], width) - centre) / scale
             missing = ~np.isfinite(x)
             full = np.column_stack([np.ones(len(x)), np.where(missing, 0, x), missing, batch["label"].to_numpy()])

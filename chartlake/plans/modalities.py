@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from chartlake.operators import features as feat
 from chartlake.operators.audio import SCALAR_FEATURES
 from chartlake.operators.clips import ALL_FAMILIES
-from chartlake.operators.fold_sums import SUM_FIELDS, RidgeModel, add_up, feature_matrix, sum_folds
+from chartlake.operators.fold_sums import SUM_FIELDS, RidgeModel, add_up, feature_matrix, small_batches, sum_folds
 from chartlake.operators.networks import Autoencoder, Fit, fit_autoencoders
 from chartlake.plans.training import joined_modalities
 from chartlake.session import new_work_dir, stored
@@ -80,7 +80,7 @@ def compare_modalities(spark: SparkSession, root: str) -> DataFrame:
     mixes = list(dict.fromkeys(name for name, _ in saved))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             x, folds = feature_matrix(batch["features"], WIDTH), batch["fold"].to_numpy()
             for mix in mixes:
                 predicted = np.zeros(len(x))
@@ -139,7 +139,7 @@ def compare_compressions(spark: SparkSession, root: str) -> DataFrame:
     spark.createDataFrame([(run, int(fold), *rest) for run, fold, *rest in history], "run string, fold int, epoch int, metric string, value double").write.parquet(f"{work}/history")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             x = feature_matrix(batch["features"], WIDTH)
             for name, network in networks.items():
                 level, left_out = name.split()
@@ -160,7 +160,7 @@ def compare_compressions(spark: SparkSession, root: str) -> DataFrame:
 
     def errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(LEVELS), 5))
-        for batch in batches:
+        for batch in small_batches(batches):
             folds, label, x = batch["fold"].to_numpy(), batch["label"].to_numpy(), feature_matrix(batch["features"], WIDTH)
             for i, level in enumerate(LEVELS):
                 for fold in np.unique(folds):

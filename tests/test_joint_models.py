@@ -1,10 +1,11 @@
 """Regressions from per-fold sums, layered autoencoders, and the jobs that predict later popularity with them."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from chartlake.operators import models as mdl
-from chartlake.operators.fold_sums import sum_folds
+from chartlake.operators.fold_sums import feature_matrix, small_batches, sum_folds
 from chartlake.operators.networks import Autoencoder, Fit, fit_autoencoders
 
 
@@ -94,3 +95,10 @@ def test_models_learn_later_popularity(spark, data_root):
     scored = mdl.scored(model, holdout, "classification", ["track_id"]).toPandas()
     assert (scored["label"] == scored["prediction"]).groupby(scored["label"]).mean().mean() >= 0.45
     assert {"loss"} == {metric for metric, _, _ in mdl.epoch_losses(model, train, holdout)}
+
+
+def test_large_batches_are_worked_through_in_parts():
+    batch = pa.RecordBatch.from_pydict({"features": [[float(i), None] for i in range(2500)]})
+    parts = list(small_batches([batch]))
+    assert [p.num_rows for p in parts] == [1000, 1000, 500]
+    assert np.concatenate([feature_matrix(p["features"], 2) for p in parts])[:, 0].tolist() == list(range(2500))
