@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chartlake.operators.fold_sums import add_up, feature_matrix
+from chartlake.operators.fold_sums import add_up, feature_matrix, small_batches
 
 RATE, MOMENTUM, SIZE_MEMORY = 0.006, 0.9, 0.99
 
@@ -119,7 +119,7 @@ def fit_autoencoders(rows: DataFrame, fits: dict[str, Fit], epochs: int = 60, pa
 
         def step(batches: Iterator[pa.RecordBatch], now=now) -> Iterator[pa.RecordBatch]:
             sums: dict[int, np.ndarray] = {}
-            for batch in batches:
+            for batch in small_batches(batches):
                 folds = batch["fold"].to_numpy()
                 for i, (network, train, validate) in now.items():
                     x = feature_matrix(batch["features"], network.sizes[0])
