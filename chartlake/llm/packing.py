@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from chartlake.llm.rows import in_pieces
 from chartlake.llm.tables import documents, stored, with_offsets
 from chartlake.llm.tokens import END_ID, vocabulary_path, word_encoder
 
@@ -119,15 +120,15 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> PackingPla
     return plan
 
 
-def cut_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None = None) -> DataFrame:
+def cut_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None = None, cached_words: int | None = None) -> DataFrame:
     """Encode whole texts and cut those of more than ``capacity`` ids, the end id included."""
     path = vocabulary_path(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = word_encoder(path), TaskContext.get().partitionId()
+        encoder, part = word_encoder(path, cached_words), TaskContext.get().partitionId()
         end = np.array([END_ID], dtype="<u4").tobytes()
         seen = [0] * (capacity + 1)
-        for batch in batches:
+        for batch in in_pieces(batches):
             rows = []
             for i, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
                 ids += end
@@ -136,7 +137,7 @@ def cut_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None
                     n = len(own) // 4
                     rows.append((i, piece, at // 4, n, zlib.crc32(own), part, seen[n]))
                     seen[n] += 1
-            row, *values = zip(*rows) if rows else [()] * 7
+            row, *values = zip(*rows)
             kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row, pa.int64())), *(pa.array(v, k) for v, k in zip(values, kinds))],
@@ -146,14 +147,15 @@ def cut_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long, part int, seq long")
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None = None, cached_words: int | None = None) -> DataFrame:
     """Place every document of ``docs`` (doc_id, text, any others) in a sequence.
 
     Returns a row per piece: doc_id, piece, start (ids of its document before it), length, ids_crc32,
     sequence_id and offset. A null or empty text is a piece of one end id. Repeated rows and ids are
-    packed as they come, and an empty table gives an empty result. Other columns are ignored.
+    packed as they come, and an empty table gives an empty result. Other columns are ignored. Fewer
+    ``cached_words`` (see ``tokens``) take less memory and more time.
     """
-    pieces = stored(cut_pieces(docs, capacity, vocabulary), "packing")
+    pieces = stored(cut_pieces(docs, capacity, vocabulary, cached_words), "packing")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = plan_packing(counts, capacity)
     length, first, sequence, offset = (np.array(x, dtype=np.int64) for x in (plan.length, plan.first, plan.sequence, plan.offset))

@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from chartlake.llm.rows import wrapped
@@ -162,12 +163,12 @@ def _chunks(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]
     """Batches in pieces of a few megabytes of text, with the texts of ``columns`` as bytes."""
     columns = columns or ("data",)
     for batch in batches:
-        texts = [batch.column(c).to_pylist() for c in columns]
-        size = np.cumsum([sum(map(len, t)) for t in zip(*texts)]) // _BATCH_TEXT
+        size = np.cumsum(sum(pc.binary_length(batch.column(c)).to_numpy().astype(np.int64) for c in columns)) // _BATCH_TEXT
         cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
-                yield (batch.slice(a, b - a), *(t[a:b] for t in texts))
+                piece = batch.slice(a, b - a)
+                yield (piece, *(piece.column(c).to_pylist() for c in columns))
 
 
 def _shared_keys(texts: DataFrame, n_words: int, percent: int, frequent: np.ndarray) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-#: Words in each of the cache's two halves, about 200 bytes each.
+#: Words in each of the cache's two halves, about 200 bytes each, unless an encoder is given another number.
 CACHED_WORDS = 500_000
 
 #: The vocabulary spells a word by its UTF-8 bytes, one character each: the byte's own, or one from 256 on for those
@@ -46,12 +46,13 @@ def vocabulary_path(path: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids. Memory is bounded by the word cache."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_words: int | None = None):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.cached_words = cached_words or CACHED_WORDS
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -78,7 +79,7 @@ class WordEncoder:
         """Add ``new`` words to the cache and return it. When it is full, it becomes the older half, from which words
         in use come back, and a new one starts from ``words``."""
         known = self.known
-        if len(known) + 2 * len(new) > CACHED_WORDS and known:
+        if len(known) + 2 * len(new) > self.cached_words and known:
             self.older, self.known = known, {}
             known, new = self.known, set(words)
         older = self.older
@@ -106,8 +107,11 @@ class WordEncoder:
         return known
 
 
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder of this process for the vocabulary at ``path``; its cache outlives one task."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+def word_encoder(path: str, cached_words: int | None = None) -> WordEncoder:
+    """The encoder of this process for the vocabulary at ``path``; its cache outlives one task.
+
+    Fewer ``cached_words`` take less memory and more time; the ids are the same."""
+    encoder = _encoders.get(path)
+    if encoder is None or encoder.cached_words != (cached_words or CACHED_WORDS):
+        encoder = _encoders[path] = WordEncoder(path, cached_words)
+    return encoder

@@ -17,6 +17,9 @@ from chartlake.llm.tables import documents, stored
 from chartlake.llm.templates import drop_benchmark_documents
 from chartlake.sources.tables import read_table
 
+#: Spark keeps Python processes, and with them the words of packing, while other stages run; so these are few here.
+CACHED_WORDS = 50_000
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the fixed rules and the limits of their language and source."""
@@ -40,7 +43,7 @@ def secret_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' pieces in sequences of 4096 tokens."""
-    return pack_documents(docs)
+    return pack_documents(docs, cached_words=CACHED_WORDS)
 
 
 STAGES = [

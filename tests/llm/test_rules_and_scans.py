@@ -3,6 +3,7 @@ from collections import Counter
 
 from chartlake.llm.quality import count_repeated_words, keep_good_documents, measure_text
 from chartlake.llm.ratings import fit_ratings, grade_documents
+from chartlake.llm.rows import TEXTS_AT_ONCE, map_texts
 from chartlake.llm.secrets import FEATURES, MASK, find_secrets, fit_forest, mask_secrets
 from chartlake.llm.templates import drop_benchmark_documents, find_benchmark_windows
 
@@ -40,6 +41,16 @@ def test_limits_follow_the_corpus(spark, make_docs):
     assert keep_good_documents(make_docs([])).count() == 0
 
 
+def test_few_texts_are_taken_at_once(make_docs):
+    """Also where the text itself is kept; each row keeps its own text, null included."""
+    docs = make_docs([(i, None if i % 7 == 0 else "é" * (i % 50)) for i in range(3 * TEXTS_AT_ONCE + 1)], partitions=1)
+    for keep in (["doc_id"], docs.columns):
+        found = map_texts(docs, lambda texts: [(len(texts), -1 if t is None else len(t)) for t in texts], "at_once long, size long", keep)
+        rows = found.select("row.doc_id", "at_once", "size").collect()
+        assert {r.doc_id: r["size"] for r in rows} == {i: -1 if i % 7 == 0 else i % 50 for i in range(3 * TEXTS_AT_ONCE + 1)}
+        assert len(rows) == 3 * TEXTS_AT_ONCE + 1 and max(r.at_once for r in rows) <= TEXTS_AT_ONCE
+
+
 def test_ratings_hold_on_unseen_documents(spark, make_docs):
     rng = random.Random(3)
     marks = ["awful", "plain", "superb"]

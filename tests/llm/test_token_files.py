@@ -50,6 +50,14 @@ def test_files_of_an_empty_table(spark, make_docs, tmp_dir):
     assert read_token_files(spark, f"{tmp_dir}/t").count() == 0
 
 
+def test_an_encoder_keeps_no_more_words_than_asked():
+    path = vocabulary_path()
+    few, texts = word_encoder(path, 100), [" ".join(f"w{i}x{k}" for k in range(20)) for i in range(100)]
+    assert list(few.encode(texts)) == list(word_encoder(path).encode(texts))
+    assert len(few.known) <= 100 and len(few.older) <= 100
+    assert word_encoder(path, 100) is word_encoder(path, 100)
+
+
 def test_words_with_marks_and_other_letters_are_encoded_like_the_whole_text(monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 50)
     encoder = tokens.WordEncoder(vocabulary_path())
