@@ -1,19 +1,26 @@
 """Token ids of whole texts, encoded word by word with a cache.
 
 The vocabulary's splitting rule never joins characters across white space, so a text's ids are the
-ids of its words in order. Corpora repeat their words, so most words cost one dictionary lookup.
+ids of its words in order. Corpora repeat their words, so each is looked up once for many texts.
 """
 
 from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 #: Words in each of the cache's two halves, about 200 bytes each, unless an encoder is given another number.
 CACHED_WORDS = 500_000
+#: Characters of the texts whose words are looked up together; a longer text stands alone.
+CHARS_AT_ONCE = 20_000_000
 
 #: The vocabulary spells a word by its UTF-8 bytes, one character each: the byte's own, or one from 256 on for those
 #: without a visible sign.
@@ -58,53 +65,75 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> Iterable[bytes]:
         """Ids of each text as bytes, without an end id; a null text counts as empty."""
+        held, n_chars = [], 0
         for text in texts:
-            yield self._ids(text) if text else b""
+            if held and n_chars + len(text or "") > CHARS_AT_ONCE:
+                yield from self._ids(held)
+                held, n_chars = [], 0
+            held.append(text or "")
+            n_chars += len(held[-1])
+        yield from self._ids(held)
 
     def _pack(self, ids: Sequence[int]) -> bytes:  # array("I") has the 4 little-endian bytes asked for
         return array("I", ids).tobytes()
 
-    def _ids(self, text: str) -> bytes:
-        if "<|" in text:  # special tokens are matched in the text as it stands, case included
-            return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        words = text.encode().lower().split()
-        known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            known = self._learn({w for w in words if w not in known}, words)
-        return b"".join([known[w] for w in words])
-
-    def _learn(self, new: set[bytes], words: Sequence[bytes]) -> dict[bytes, bytes]:
-        """Add ``new`` words to the cache and return it. When it is full, it becomes the older half, from which words
-        in use come back, and a new one starts from ``words``."""
-        known = self.known
-        if len(known) + 2 * len(new) > self.cached_words and known:
-            self.older, self.known = known, {}
-            known, new = self.known, set(words)
-        older = self.older
-        known.update((w, older[w]) for w in new if w in older)
-        new = {w for w in new if w not in known}
-        pieces, other, marked = self.model.tokenize, [], []
-
-        def spell(word: bytes) -> bool:
-            spelling = _spelling(word)
-            if spelling is not None:
-                known[word] = self._pack([t.id for t in pieces(spelling)])
-            return spelling is not None
-
-        for w in new:
-            stem = w.rstrip(_MARKS)
-            if stem != w and stem and stem.decode().lower()[-1].isalnum():
-                marked.append((w, stem, w[len(stem):]))
-                w = stem
-            if w not in known and not spell(w):
-                other.append(w)
-        other += {marks for _, _, marks in marked if marks not in known}
+    def _ids(self, texts: Sequence[str]) -> Iterator[bytes]:
+        # Special tokens are matched in the text as it stands, case included.
+        special = ["<|" in text for text in texts]
+        plain = pa.array(["" if whole else text for text, whole in zip(texts, special)], pa.large_string())
+        words = pc.ascii_split_whitespace(pc.ascii_lower(plain))
+        coded = words.flatten().dictionary_encode()
+        known = self._look_up(coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist())
+        # The ids of all words in their order are one buffer, from which each text has a slice.
+        ids = pa.array(known, pa.large_binary()).take(coded.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64, len(ids) + 1)[words.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        for text, whole, start, end in zip(texts, special, ends, ends[1:]):
+            yield self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids) if whole else bytes(data[start:end])
+
+    def _look_up(self, words: Sequence[bytes]) -> list[bytes]:
+        """Ids of different words. New ones are added to the cache. When it is full, it becomes the older half, from
+        which words in use come back, and a new one starts."""
+        found = list(map(self.known.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if missing:
+            learned = self._learn([words[i] for i in missing])
+            for i in missing:
+                found[i] = learned[words[i]]
+            items = iter(learned.items())
+            self.known.update(islice(items, self.cached_words - len(self.known)))
+            if rest := dict(islice(items, self.cached_words)):
+                self.older, self.known = self.known, rest
+        return found
+
+    def _learn(self, words: Sequence[bytes]) -> dict[bytes, bytes]:
+        """Ids of words that ``known`` lacks, and of the stems and marks that some are made of."""
+        known, older, learned = self.known, self.older, {}
+        pieces, pack, other = self.model.tokenize, self._pack, []
+        for w in words:
+            ids = learned.get(w) or older.get(w)
+            if ids is None:
+                stem = w.rstrip(_MARKS)
+                if not stem or not (stem.isalnum() or stem.decode().lower()[-1].isalnum()):
+                    stem = w
+                ids = learned.get(stem) or known.get(stem) or older.get(stem)
+                if ids is None:
+                    spelling = _spelling(stem)
+                    if spelling is None:
+                        other.append(w)
+                        continue
+                    ids = learned[stem] = pack([t.id for t in pieces(spelling)])
+                if stem != w:
+                    marks = w[len(stem):]
+                    after = learned.get(marks) or known.get(marks) or older.get(marks)
+                    if after is None:
+                        after = learned[marks] = pack(self.tokenizer.encode(marks.decode(), add_special_tokens=False).ids)
+                    ids += after
+            learned[w] = ids
         found = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
-        known.update((w, self._pack(e.ids)) for w, e in zip(other, found))
-        known.update((w, known[stem] + known[marks]) for w, stem, marks in marked)
-        return known
+        learned.update((w, pack(e.ids)) for w, e in zip(other, found))
+        return learned
 
 
 def word_encoder(path: str, cached_words: int | None = None) -> WordEncoder:

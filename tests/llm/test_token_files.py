@@ -19,6 +19,12 @@ def test_frames_round_trip(ids):
     assert (decode_ids(encode_ids(ids)) == ids).all()
 
 
+def test_carries_run_into_earlier_words():
+    rng = np.random.default_rng(4)
+    for ids in ([0] * 9 + [9] * 50_000, np.where(rng.random(200_000) < 0.001, rng.integers(0, 300, 200_000), 299)):
+        assert (decode_ids(encode_ids(np.array(ids, dtype="<u4"))) == ids).all()
+
+
 def test_repeats_take_few_bits():
     ids = np.tile(np.random.default_rng(3).integers(0, 40_000, 50), 2000)
     assert len(encode_ids(ids)) < len(ids)
@@ -66,3 +72,20 @@ def test_words_with_marks_and_other_letters_are_encoded_like_the_whole_text(monk
     texts = [" ".join("".join(rng.choices(signs, k=rng.randrange(1, 6))) + rng.choice(["", ".", "!!", "'s", "'-"]) for _ in range(30)) for _ in range(300)]
     for text, ids in zip(texts, encoder.encode(texts)):
         assert ids == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
+def test_words_of_many_texts_are_spelled_once_however_small_the_cache():
+    class Counting:
+        def __init__(self, model):
+            self.model, self.words = model, []
+
+        def tokenize(self, word):
+            self.words.append(word)
+            return self.model.tokenize(word)
+
+    encoder = tokens.WordEncoder(vocabulary_path(), 50)
+    encoder.model = Counting(encoder.model)
+    letters = "abcdefghijklmnopqrst"
+    texts = [" ".join(f"{a}{b}{mark}" for b in letters) for mark in ("", ",", ".") for a in letters]
+    assert len(list(encoder.encode(texts))) == len(texts)
+    assert len(encoder.model.words) == len(letters) ** 2
